@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import strip_space
-from crashlens.operators.dimensions import build_dimension
+from crashlens.operators.dimensions import MAX_SINGLE_TASK, build_dimension, number_values
 from crashlens.plans.etl import FINAL_COLUMNS, final_collisions
 from crashlens.sources.crash_reports import FACTOR_COLUMNS, VEHICLE_COLUMNS
 
@@ -73,17 +73,37 @@ class StarSchema:
     dimensions: dict[str, DataFrame]
 
 
-def star_schema(final: DataFrame) -> StarSchema:
+def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> StarSchema:
     """Build all five dimensions and the fact table from one final table.
 
-    The final table should be a written (or persisted) table: the dimensions
-    and the fact table all read it.
+    The distinct values of all thirteen dimension columns are found in one
+    pass (stacked as (dimension, value) pairs and deduplicated map-side).
+    Each dimension is then numbered in code-point order; the per-dimension
+    value counts (five numbers) decide between one sorted task per dimension
+    and the staged range numbering. Pass a written or persisted final table:
+    the fact table reads it again.
     """
-    dims, sizes = {}, {}
-    for spec in STAR_DIMENSIONS:
-        d = dimension(final, spec).cache()
-        dims[spec.name] = d
-        sizes[spec.name] = d.count()
+    pairs = F.array(
+        *[
+            F.struct(F.lit(spec.name).alias("_dim"), strip_space(c).alias("_value"))
+            for spec in STAR_DIMENSIONS
+            for c in spec.columns
+        ]
+    )
+    values = final.select(F.inline(pairs)).where(F.col("_value").isNotNull()).distinct().cache()
+    sizes = {r["_dim"]: r["count"] for r in values.groupBy("_dim").count().collect()}
+    dims = {}
+    if all(n <= max_single_task for n in sizes.values()):
+        w = Window.partitionBy("_dim").orderBy(F.col("_value").cast("binary"))
+        numbered = values.withColumn("_id", F.row_number().over(w).cast("int")).cache()
+        for spec in STAR_DIMENSIONS:
+            dims[spec.name] = numbered.where(F.col("_dim") == spec.name).select(
+                F.col("_id").alias(spec.id_col), F.col("_value").alias(spec.desc_col)
+            )
+    else:
+        for spec in STAR_DIMENSIONS:
+            one = values.where(F.col("_dim") == spec.name).select(F.col("_value").alias(spec.desc_col))
+            dims[spec.name] = number_values(one, spec.desc_col, spec.id_col, max_single_task).cache()
     return StarSchema(fact_table(final, dims, sizes), dims)
 
 
@@ -118,5 +138,5 @@ def collision_star_schema(
     spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
 ) -> DataFrame:
     """The fact table of the star schema (dimensions as in the dim_* queries)."""
-    final = final_collisions(spark, tables_dir, start_year, num_years, region)
+    final = final_collisions(spark, tables_dir, start_year, num_years, region).persist()
     return star_schema(final).fact
