@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.merge import merge_by_key, read_merged, read_table
+from crashlens.operators.merge import DEFAULT_BUCKETS, merge_by_key, read_merged, read_table
 from crashlens.plans.etl import FINAL_COLUMNS, JobParams, final_from_crashes
 from crashlens.plans.quality import latest_versions
 from crashlens.sources import work_dir
@@ -50,6 +50,7 @@ def apply_batch(
     lower,
     upper,
     params: JobParams,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     cond = F.col("ingested_at") <= F.lit(upper)
     if lower is not None:
@@ -57,7 +58,7 @@ def apply_batch(
     batch = latest_versions(landed.where(cond)).persist()
     try:
         rows = final_from_crashes(spark, batch, tables_dir, params)
-        merge_by_key(target, rows, ["collision_id"], touched=batch.select("collision_id"))
+        merge_by_key(target, rows, ["collision_id"], touched=batch.select("collision_id"), buckets=buckets)
     finally:
         batch.unpersist()
     commit = spark.createDataFrame([(upper,)], "upper_bound timestamp_ntz")
@@ -71,6 +72,7 @@ def upsert_batches(
     target: str,
     batches: int = 4,
     params: JobParams = JobParams(),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Apply every landed record in ``batches`` time-ordered batches, resuming
     after the last committed one, and return the target table."""
@@ -79,7 +81,7 @@ def upsert_batches(
     for upper in batch_bounds(landed, batches):
         if done is not None and upper <= done:
             continue
-        apply_batch(spark, landed, tables_dir, target, done, upper, params)
+        apply_batch(spark, landed, tables_dir, target, done, upper, params, buckets)
         done = upper
     return read_merged(spark, target, list(FINAL_COLUMNS))
 
