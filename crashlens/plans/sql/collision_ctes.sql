@@ -1,13 +1,14 @@
 -- Common table expressions stating the collision job in DuckDB SQL, over
 -- views crash_reports, holiday_responses and zone_boundaries, with the
 -- default job parameters (start year 2023, no earlier years, region US-NY):
--- raw (loaded records), prepared, coverage (holiday feed walk), holidays,
+-- landed (loaded records, person counts as landed), raw (counts as
+-- integers), prepared, coverage (holiday feed walk), holidays,
 -- calendar, joined, edges (zone edges in degrees) and final. Each reference
 -- query is "WITH" + this list + its own SELECT. It is an independent
 -- statement of what the job computes: the zone test finds the ray crossing
 -- by division over all edges, the feed is read with DuckDB's JSON reader and
 -- the projection runs ten unrolled latitude iterations.
-raw AS (
+landed AS (
   SELECT
     collision_id,
     CASE WHEN crash_date IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE crash_date END AS crash_date,
@@ -20,8 +21,8 @@ raw AS (
     CASE WHEN on_street_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE on_street_name END AS on_street_name,
     CASE WHEN cross_street_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE cross_street_name END AS cross_street_name,
     CASE WHEN off_street_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE off_street_name END AS off_street_name,
-    CASE WHEN isnan(number_of_persons_injured) THEN NULL ELSE TRY_CAST(number_of_persons_injured AS BIGINT) END AS number_of_persons_injured,
-    CASE WHEN isnan(number_of_persons_killed) THEN NULL ELSE TRY_CAST(number_of_persons_killed AS BIGINT) END AS number_of_persons_killed,
+    CASE WHEN isnan(number_of_persons_injured) THEN NULL ELSE number_of_persons_injured END AS number_of_persons_injured,
+    CASE WHEN isnan(number_of_persons_killed) THEN NULL ELSE number_of_persons_killed END AS number_of_persons_killed,
     number_of_pedestrians_injured,
     number_of_pedestrians_killed,
     number_of_cyclist_injured,
@@ -41,6 +42,12 @@ raw AS (
     ingested_at
   FROM crash_reports
 ),
+raw AS (
+  SELECT * REPLACE (
+    TRY_CAST(number_of_persons_injured AS BIGINT) AS number_of_persons_injured,
+    TRY_CAST(number_of_persons_killed AS BIGINT) AS number_of_persons_killed)
+  FROM landed
+),
 prepared AS (
   SELECT * EXCLUDE (crash_date, crash_time, h, m),
     d AS crash_date,
@@ -85,6 +92,15 @@ holidays AS (
       '[{"date": "VARCHAR", "localName": "VARCHAR", "counties": ["VARCHAR"], "global": "BOOLEAN"}]')) AS h
     FROM used)
 ),
+holiday_rows AS (
+  SELECT year, h.date AS date, h.localName AS localName, h.name AS name, h.countryCode AS countryCode,
+    h.fixed AS fixed, h."global" AS "global", h.counties AS counties, h.launchYear AS launchYear, h.types AS types
+  FROM (
+    SELECT year, unnest(from_json(body,
+      '[{"date": "VARCHAR", "localName": "VARCHAR", "name": "VARCHAR", "countryCode": "VARCHAR", "fixed": "BOOLEAN",
+         "global": "BOOLEAN", "counties": ["VARCHAR"], "launchYear": "INTEGER", "types": ["VARCHAR"]}]')) AS h
+    FROM used)
+),
 calendar AS (
   SELECT CAST(strptime(date, '%Y-%m-%d') AS DATE) AS holiday_date,
     string_agg(DISTINCT localName, ' / ' ORDER BY localName) AS holiday_name
@@ -112,7 +128,26 @@ cleaned AS (
       AND number_of_persons_killed IS NOT NULL
       AND longitude IS NOT NULL AND latitude IS NOT NULL AND location IS NOT NULL)
 ),
-points AS (
+cleaned_prepared AS (
+  SELECT * EXCLUDE (norm_contributing_factor_vehicle_1, norm_contributing_factor_vehicle_2, norm_contributing_factor_vehicle_3, norm_contributing_factor_vehicle_4, norm_contributing_factor_vehicle_5),
+    CASE WHEN norm_contributing_factor_vehicle_1 = 'illnes' THEN 'illness' WHEN norm_contributing_factor_vehicle_1 IN ('1', '80') THEN NULL ELSE norm_contributing_factor_vehicle_1 END AS contributing_factor_vehicle_1_clean, CASE WHEN norm_contributing_factor_vehicle_2 = 'illnes' THEN 'illness' WHEN norm_contributing_factor_vehicle_2 IN ('1', '80') THEN NULL ELSE norm_contributing_factor_vehicle_2 END AS contributing_factor_vehicle_2_clean, CASE WHEN norm_contributing_factor_vehicle_3 = 'illnes' THEN 'illness' WHEN norm_contributing_factor_vehicle_3 IN ('1', '80') THEN NULL ELSE norm_contributing_factor_vehicle_3 END AS contributing_factor_vehicle_3_clean, CASE WHEN norm_contributing_factor_vehicle_4 = 'illnes' THEN 'illness' WHEN norm_contributing_factor_vehicle_4 IN ('1', '80') THEN NULL ELSE norm_contributing_factor_vehicle_4 END AS contributing_factor_vehicle_4_clean, CASE WHEN norm_contributing_factor_vehicle_5 = 'illnes' THEN 'illness' WHEN norm_contributing_factor_vehicle_5 IN ('1', '80') THEN NULL ELSE norm_contributing_factor_vehicle_5 END AS contributing_factor_vehicle_5_clean
+  FROM (
+    SELECT * EXCLUDE (contributing_factor_vehicle_1, contributing_factor_vehicle_2, contributing_factor_vehicle_3, contributing_factor_vehicle_4, contributing_factor_vehicle_5),
+      lower(regexp_replace(CASE WHEN contributing_factor_vehicle_1 = 'Unspecified' THEN NULL ELSE contributing_factor_vehicle_1 END, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS norm_contributing_factor_vehicle_1, lower(regexp_replace(CASE WHEN contributing_factor_vehicle_2 = 'Unspecified' THEN NULL ELSE contributing_factor_vehicle_2 END, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS norm_contributing_factor_vehicle_2, lower(regexp_replace(CASE WHEN contributing_factor_vehicle_3 = 'Unspecified' THEN NULL ELSE contributing_factor_vehicle_3 END, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS norm_contributing_factor_vehicle_3, lower(regexp_replace(CASE WHEN contributing_factor_vehicle_4 = 'Unspecified' THEN NULL ELSE contributing_factor_vehicle_4 END, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS norm_contributing_factor_vehicle_4, lower(regexp_replace(CASE WHEN contributing_factor_vehicle_5 = 'Unspecified' THEN NULL ELSE contributing_factor_vehicle_5 END, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS norm_contributing_factor_vehicle_5,
+      CAST((vehicle_type_code_1 IS NOT NULL)::INTEGER + (vehicle_type_code_2 IS NOT NULL)::INTEGER + (vehicle_type_code_3 IS NOT NULL)::INTEGER + (vehicle_type_code_4 IS NOT NULL)::INTEGER + (vehicle_type_code_5 IS NOT NULL)::INTEGER AS INTEGER) AS Number_of_involved_Vehicles
+    FROM prepared
+    WHERE (location IS NULL OR location <> '(0.0, 0.0)')
+      AND NOT (location IS NULL AND longitude IS NULL AND latitude IS NULL AND borough IS NULL AND zip_code IS NULL)
+      AND vehicle_type_code_1 IS NOT NULL AND number_of_persons_injured IS NOT NULL
+      AND number_of_persons_killed IS NOT NULL)
+),
+clean_points AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, * FROM cleaned_prepared
+),
+all_points AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, collision_id, ingested_at, longitude, latitude FROM raw
+),
+points AS MATERIALIZED (
   SELECT row_number() OVER () AS rid, * FROM cleaned
 ),
 vertices_ft AS (
@@ -164,6 +199,26 @@ tests AS (
     ON p.latitude >= least(e.y1, e.y2) AND p.latitude <= greatest(e.y1, e.y2)
   GROUP BY p.rid, e.zone_id, e.zone_name
 ),
+clean_tests AS (
+  SELECT p.rid, e.zone_id, e.zone_name,
+    sum(CASE WHEN (e.y1 > p.latitude) <> (e.y2 > p.latitude)
+      AND e.x1 + (p.latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) > p.longitude THEN 1 ELSE 0 END) AS crossings,
+    bool_or((e.x2 - e.x1) * (p.latitude - e.y1) - (e.y2 - e.y1) * (p.longitude - e.x1) = 0
+      AND p.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)) AS touching
+  FROM clean_points p JOIN edges e
+    ON p.latitude >= least(e.y1, e.y2) AND p.latitude <= greatest(e.y1, e.y2)
+  GROUP BY p.rid, e.zone_id, e.zone_name
+),
+all_tests AS (
+  SELECT p.rid, e.zone_id, e.zone_name,
+    sum(CASE WHEN (e.y1 > p.latitude) <> (e.y2 > p.latitude)
+      AND e.x1 + (p.latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) > p.longitude THEN 1 ELSE 0 END) AS crossings,
+    bool_or((e.x2 - e.x1) * (p.latitude - e.y1) - (e.y2 - e.y1) * (p.longitude - e.x1) = 0
+      AND p.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)) AS touching
+  FROM all_points p JOIN edges e
+    ON p.latitude >= least(e.y1, e.y2) AND p.latitude <= greatest(e.y1, e.y2)
+  GROUP BY p.rid, e.zone_id, e.zone_name
+),
 located AS (
   SELECT p.*, t.zone_name AS BoroName
   FROM points p JOIN tests t ON p.rid = t.rid

@@ -11,6 +11,16 @@ from crashlens.sources import crash_reports, holidays
 
 QUERIES = {
     "load_crash_reports": crash_reports.load_crash_reports,
+    "load_holiday_responses": holidays.load_holiday_responses,
+    "zone_join": stages.zone_join,
+    "unmatched_points": stages.unmatched_points,
+    "clean_collisions": stages.clean_collisions,
+    "reported_vs_located_zone": stages.reported_vs_located_zone,
+    "validate_crash_reports": quality.validate_crash_reports,
+    "quality_scorecard": quality.quality_scorecard,
+    "null_numeric_columns": quality.null_numeric_columns,
+    "factor_cleanup_audit": quality.factor_cleanup_audit,
+    "duplicate_dates": quality.duplicate_dates,
     "holiday_feed_coverage": holidays.holiday_feed_coverage,
     "prepare_collisions": stages.prepare_collisions,
     "holiday_calendar": quality.holiday_calendar,
@@ -67,6 +77,7 @@ DUCK_TYPES = {
     "BOOLEAN": "boolean",
     "VARCHAR[]": "array<string>",
     "STRUCT(x DOUBLE, y DOUBLE)": "struct<x:double,y:double>",
+    "STRUCT(x DOUBLE, y DOUBLE)[]": "array<struct<x:double,y:double>>",
 }
 
 
