@@ -11,8 +11,10 @@ edges even for ragged shorelines.
 The join is then an equi-join on the band number plus a residual predicate
 (x-range check and the crossing test). The band index depends only on the
 zone layer, never on the collision data; its size is measured before it is
-broadcast, and beyond the limit it is joined by a shuffle on the band number
-instead (adaptive execution splits skewed bands).
+broadcast. Beyond the limit it is joined by a shuffle on (band, salt): each
+band row is repeated for ``salt_buckets`` salts and every point takes a salt
+from a hash of its coordinates, so a dense area (one band holding a large
+share of the points) is spread over that many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from crashlens.functions.geo import polygon_edges, strictly_inside
 DEFAULT_BAND_DEG = 0.002
 # Largest band index, in edge entries, that is broadcast (about 32 bytes each).
 MAX_BROADCAST_EDGES = 4_000_000
+SALT_BUCKETS = 16
 
 
 def zone_bands(zones: DataFrame, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
@@ -53,6 +56,7 @@ def zone_join(
     how: str = "left",
     band_deg: float = DEFAULT_BAND_DEG,
     max_broadcast_edges: int = MAX_BROADCAST_EDGES,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Attach ``zone_id`` and ``zone_name`` of every zone strictly containing
     the point; one row per containing zone, or (left join) one row with null
@@ -74,8 +78,6 @@ def zone_join(
         F.col("xmax").alias("_zb_xmax"),
         F.col("edges").alias("_zb_edges"),
     )
-    if small:
-        bands = F.broadcast(bands)
     px, py = F.col(lon), F.col(lat)
     keyed = points.withColumn("_zb_point_band", F.floor(py / F.lit(band_deg)))
     cond = (
@@ -84,5 +86,13 @@ def zone_join(
         & (px < F.col("_zb_xmax"))
         & strictly_inside(F.col("_zb_edges"), px, py)
     )
+    if small:
+        bands = F.broadcast(bands)
+    else:
+        bands = bands.withColumn("_zb_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        keyed = keyed.withColumn("_zb_point_salt", F.pmod(F.xxhash64(px, py), F.lit(salt_buckets)).cast("int"))
+        cond = cond & (F.col("_zb_point_salt") == F.col("_zb_salt"))
     joined = keyed.join(bands, cond, how)
-    return joined.drop("_zb_point_band", "_zb_band", "_zb_xmin", "_zb_xmax", "_zb_edges")
+    return joined.drop(
+        "_zb_point_band", "_zb_band", "_zb_xmin", "_zb_xmax", "_zb_edges", "_zb_salt", "_zb_point_salt"
+    )
