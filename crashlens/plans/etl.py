@@ -100,10 +100,19 @@ def finalize(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(keep).select(*FINAL_COLUMNS)
 
 
-def stages(spark: SparkSession, tables_dir: str, p: JobParams = JobParams()) -> dict[str, DataFrame]:
-    """The job's four inspection points: raw, prepared, joined, final."""
+def stages(
+    spark: SparkSession, tables_dir: str, p: JobParams = JobParams(), keep_prepared: bool = False
+) -> dict[str, DataFrame]:
+    """The job's four inspection points: raw, prepared, joined, final.
+
+    With ``keep_prepared`` the prepared rows (already cut to the requested
+    years) are persisted, so profiling the later stages does not parse the
+    landed table again.
+    """
     raw = load_crash_reports(spark, tables_dir)
     prepared = prepare_collisions(raw, p.start_year, p.num_years)
+    if keep_prepared:
+        prepared = prepared.persist()
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, p))
     zones = load_zone_boundaries(spark, tables_dir)
     final = finalize(clean_collisions(joined, zones, how="inner"))

@@ -226,7 +226,7 @@ def earliest_date(
 
 
 def _stage_frames(spark, tables_dir, start_year, num_years, region) -> dict[str, DataFrame]:
-    return stages(spark, tables_dir, JobParams(start_year, num_years, region))
+    return stages(spark, tables_dir, JobParams(start_year, num_years, region), keep_prepared=True)
 
 
 def profile_table(
