@@ -310,3 +310,42 @@ def zone_collision_density(
         F.try_divide(collisions, area).alias("per_sq_mi"),
         F.coalesce(F.col("injured"), F.lit(0)).cast("bigint").alias("injured"),
     )
+
+
+ROAD_USERS = ("pedestrians", "cyclist", "motorist")
+
+
+@over_final
+def road_user_casualties(final: DataFrame) -> DataFrame:
+    """Injured and killed per zone and year by road-user type (pedestrians,
+    cyclists, motorists), from the breakdown columns, one row per type."""
+    per = final.groupBy("BoroName", "crash_year").agg(
+        *[
+            _sum_long(f"number_of_{u}_{what}", f"{u}_{what}")
+            for u in ROAD_USERS
+            for what in ("injured", "killed")
+        ]
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(u).alias("road_user"),
+                F.col(f"{u}_injured").alias("injured"),
+                F.col(f"{u}_killed").alias("killed"),
+            )
+            for u in ROAD_USERS
+        ]
+    )
+    return per.select("BoroName", "crash_year", F.inline(entries))
+
+
+@over_final
+def factor_trend(final: DataFrame) -> DataFrame:
+    """Citations of each cleaned cause per year and its share of that year's
+    citations, to see which causes grow or fade."""
+    cited = final.select("crash_year", F.explode(F.array(*FACTOR_COLUMNS)).alias("factor")).where(
+        F.col("factor").isNotNull()
+    )
+    counts = cited.groupBy("crash_year", "factor").agg(F.count("*").alias("citations"))
+    w = Window.partitionBy("crash_year")
+    return counts.withColumn("share", F.col("citations") / F.sum("citations").over(w))

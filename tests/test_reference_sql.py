@@ -52,6 +52,8 @@ QUERIES = {
     "vehicle_type_frequency": reports.vehicle_type_frequency,
     "vehicle_pair_counts": reports.vehicle_pair_counts,
     "factor_severity_lift": reports.factor_severity_lift,
+    "road_user_casualties": reports.road_user_casualties,
+    "factor_trend": reports.factor_trend,
     "holiday_rate": trends.holiday_rate,
     "holiday_zone_rate": trends.holiday_zone_rate,
     "holiday_window_effect": trends.holiday_window_effect,
@@ -114,3 +116,21 @@ def test_query_matches_reference_sql(spark, duck, odd, name):
     assert df.columns == rel.columns
     assert [f.dataType.simpleString() for f in df.schema.fields] == [DUCK_TYPES.get(str(t), str(t)) for t in rel.types]
     assert got == expected
+
+
+def test_zone_vertices_agree_with_sql(spark, duck, odd):
+    from crashlens.sources.zones import load_zone_boundaries
+
+    ctes = (reference_sql("load_crash_reports").split("\nSELECT * FROM raw")[0])
+    sql_vertices = duck.sql(
+        ctes + "\nSELECT zone_id, part_no, ring_no, vertex_no, x, y FROM vertices"
+    ).fetchall()
+    expected = {(z, p, r, v): (x, y) for z, p, r, v, x, y in sql_vertices}
+    got = {}
+    for zone in load_zone_boundaries(spark, odd).collect():
+        for p, part in enumerate(zone.polygons, 1):
+            for r, ring in enumerate(part, 1):
+                for v, vertex in enumerate(ring, 1):
+                    got[(zone.zone_id, p, r, v)] = (vertex.x, vertex.y)
+    assert got.keys() == expected.keys()
+    assert max(max(abs(a - c), abs(b - d)) for (a, b), (c, d) in ((got[k], expected[k]) for k in got)) < 1e-9
