@@ -122,37 +122,46 @@ def latest_crash_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(load_crash_reports(spark, tables_dir))
 
 
+def row_fingerprint(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Two independent hashes (64 and 32 bit) of ``columns``, nulls compared as
+    equal: each value is hashed together with its null flag, so a null and an
+    empty or zero value never hash alike."""
+    fields = [F.struct(F.col(c).isNull(), F.col(c)) for c in columns]
+    return [F.xxhash64(*fields), F.hash(*fields)]
+
+
 def duplicate_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """collision_ids landed more than once, with versions and whether they changed.
 
-    ``changed`` compares every column but ingested_at, nulls equal: per id the
-    minimum and maximum of each column (and of its null flag) must agree.
+    Two hash aggregations on narrow rows: first per (collision_id,
+    ingested_at), keeping a fingerprint of the other columns (copies share
+    it), then per collision_id. ``changed`` is true when the fingerprints of
+    an id differ; a change goes unnoticed only if 96 hash bits collide.
     """
     landed = load_crash_reports(spark, tables_dir)
     others = [c for c in landed.columns if c not in ("collision_id", "ingested_at")]
-    aggs = [
-        F.count("*").alias("landings"),
-        F.count_distinct("ingested_at").alias("versions"),
+    h64, h32 = row_fingerprint(landed, others)
+    per_version = landed.groupBy("collision_id", "ingested_at").agg(
+        F.count("*").alias("copies"),
+        F.min(h64).alias("lo64"),
+        F.max(h64).alias("hi64"),
+        F.min(h32).alias("lo32"),
+        F.max(h32).alias("hi32"),
+    )
+    per_id = per_version.groupBy("collision_id").agg(
+        F.sum("copies").alias("landings"),
+        F.count("*").alias("versions"),
         F.min("ingested_at").alias("first_landed"),
         F.max("ingested_at").alias("last_landed"),
-    ]
-    differs = []
-    for i, c in enumerate(others):
-        aggs += [
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-            F.sum(F.col(c).isNull().cast("int")).alias(f"_n{i}"),
-        ]
-        differs.append(
-            ~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))
-            | ((F.col(f"_n{i}") > 0) & (F.col(f"_n{i}") < F.col("landings")))
-        )
-    per = landed.groupBy("collision_id").agg(*aggs).where("landings > 1")
-    changed = F.lit(False)
-    for d in differs:
-        changed = changed | d
-    return per.select(
-        "collision_id", "landings", "versions", "first_landed", "last_landed", changed.alias("changed")
+        ((F.min("lo64") != F.max("hi64")) | (F.min("lo32") != F.max("hi32"))).alias("changed"),
+    )
+    return per_id.where("landings > 1").select(
+        "collision_id",
+        F.col("landings").cast("bigint").alias("landings"),
+        "versions",
+        "first_landed",
+        "last_landed",
+        "changed",
     )
 
 
