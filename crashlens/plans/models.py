@@ -38,6 +38,12 @@ def holiday_effect_poisson(
     p = JobParams(start_year, num_years, region)
     final = final_collisions(spark, tables_dir, start_year, num_years, region)
     days = daily_counts_on_days(final, calendar_days(calendar_for(spark, tables_dir, p)))
+    return fit_holiday_poisson(days)
+
+
+def fit_holiday_poisson(days: DataFrame) -> DataFrame:
+    """Fit the model to ``days(day, is_public_holiday, collisions)``."""
+    spark = days.sparkSession
     terms = {f"weekday_{d}": F.date_format("day", "EEEE") == d for d in WEEKDAY_NAMES[1:]}
     terms.update({f"month_{m}": F.date_format("day", "MMMM") == m for m in MONTH_NAMES[1:]})
     terms["holiday"] = F.col("is_public_holiday") == 1
@@ -51,11 +57,11 @@ def holiday_effect_poisson(
         return spark.createDataFrame([], schema)
     n = sums["_n"]
     kept = [name for name in terms if 0 < (sums[name] or 0) < n]
-    assembled = VectorAssembler(inputCols=kept, outputCol="features").transform(design) if kept else None
-    if assembled is None:
+    if not kept:
         mean = design.agg(F.avg("collisions")).first()[0]
         rows = [("intercept", math.log(mean), mean)] if mean and mean > 0 else []
         return spark.createDataFrame(rows, schema)
+    assembled = VectorAssembler(inputCols=kept, outputCol="features").transform(design)
     glm = GeneralizedLinearRegression(
         family="poisson", link="log", labelCol="collisions", featuresCol="features", maxIter=100, regParam=0.0
     )
@@ -65,6 +71,10 @@ def holiday_effect_poisson(
     return spark.createDataFrame(rows, schema)
 
 
+SCORE_SCHEMA = (
+    "collision_id bigint, ingested_at timestamp_ntz, BoroName string, severity string, "
+    "predicted_severity string, p_fatal double, p_injury double, p_no_casualty double, holdout boolean"
+)
 SEVERITY_CATEGORICAL = ("crash_day", "crash_month", "BoroName", "location_type", "_factor", "_vehicle")
 SEVERITY_NUMERIC = ("_hour", "Number_of_involved_Vehicles", "is_public_holiday")
 
@@ -107,7 +117,10 @@ def severity_classifier(final: DataFrame) -> DataFrame:
     p_fatal, p_injury, p_no_casualty, holdout.
     """
     data = severity_features(final)
-    model = severity_pipeline().fit(data.where(~F.col("_holdout")))
+    train = data.where(~F.col("_holdout"))
+    if train.isEmpty():
+        return final.sparkSession.createDataFrame([], SCORE_SCHEMA)
+    model = severity_pipeline().fit(train)
     labels = model.stages[-2].labels
     scored = model.transform(data)
     probs = vector_to_array("probability")
@@ -166,6 +179,10 @@ def kmeans_hotspots(final: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     per centre. Longitude is scaled by cos(latitude) so distances are
     roughly isotropic in the city."""
     pts = final.select("longitude", "latitude", "total_injured")
+    if pts.isEmpty():
+        return final.sparkSession.createDataFrame(
+            [], "cluster_id int, center_lon double, center_lat double, collisions bigint, injured bigint"
+        )
     scale = math.cos(math.radians(40.7))
     feats = pts.withColumn("_x", F.col("longitude") * F.lit(scale))
     data = VectorAssembler(inputCols=["_x", "latitude"], outputCol="features").transform(feats)
