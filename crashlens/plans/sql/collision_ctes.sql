@@ -111,7 +111,7 @@ calendar AS (
   GROUP BY 1
 ),
 joined AS (
-  SELECT p.*, c.holiday_name, CASE WHEN c.holiday_date IS NULL THEN 0 ELSE 1 END AS is_public_holiday
+  SELECT p.*, c.holiday_date, c.holiday_name, CASE WHEN c.holiday_date IS NULL THEN 0 ELSE 1 END AS is_public_holiday
   FROM prepared p LEFT JOIN calendar c ON p.crash_date = c.holiday_date
 ),
 cleaned AS (
