@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.sources.crash_reports import CRASH_REPORTS_SCHEMA
+from crashlens.sources.crash_reports import CRASH_REPORTS_SCHEMA, clean_landed
 
 
 def normalize_header(name: str) -> str:
@@ -55,6 +55,13 @@ def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*cols)
 
 
+def load_crash_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """CSV export loaded like the landed table: tokens and NaN to null,
+    whole person counts (a fractional count fails the job unless ``strict``
+    is off)."""
+    return clean_landed(read_crash_csv(spark, path), strict=strict)
+
+
 def read_holiday_json(spark: SparkSession, root: str, country_code: str = "US") -> DataFrame:
     """One row per yearly JSON file: year, country_code, requested_at, http_status, body."""
     files = spark.read.option("wholetext", True).text(root)

@@ -60,12 +60,13 @@ def _requested_years(spark: SparkSession, start_year: int, num_years: int) -> Da
 
 
 def feed_coverage(
-    responses: DataFrame, start_year: int = 2023, num_years: int = 0
+    responses: DataFrame, start_year: int = 2023, num_years: int = 0, stop_at_gap: bool = True
 ) -> DataFrame:
     """Status of every requested year and whether the walk used it.
 
     Columns: year, status ('missing', 'failed', 'malformed', 'empty', 'ok'),
-    holidays (objects in the array, 0 unless ok), used, body.
+    holidays (objects in the array, 0 unless ok), used, body. With
+    ``stop_at_gap=False`` every ok year is used, also below a gap.
     """
     spark = responses.sparkSession
     years = _requested_years(spark, start_year, num_years)
@@ -87,6 +88,8 @@ def feed_coverage(
         F.when(status == "ok", n).otherwise(0).cast("int").alias("holidays"),
         "body",
     )
+    if not stop_at_gap:
+        return joined.withColumn("used", F.col("status") == "ok")
     stop = joined.where(F.col("status") != "ok").agg(F.max("year")).scalar()
     used = (F.col("status") == "ok") & (F.col("year") > F.coalesce(stop, F.lit(start_year - num_years - 1)))
     return joined.withColumn("used", used)

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from crashlens.sources.files import read_crash_csv, read_holiday_json, read_zone_geojson
+from crashlens.sources.files import load_crash_csv, read_crash_csv, read_holiday_json, read_zone_geojson
 from crashlens.sources.holidays import feed_coverage, holidays_from_coverage
 
 
@@ -60,3 +60,13 @@ def test_geojson_polygon_and_multipolygon(spark, tmp_path):
     assert zones["One"].zone_id == 5 and len(zones["One"].polygons) == 1 and len(zones["One"].polygons[0]) == 2
     assert zones["One"].polygons[0][1][1].x == 1.0 and zones["One"].polygons[0][1][1].y == 0.5
     assert len(zones["Two"].polygons) == 2 and zones["Two"].shape_area_sqft == 8.0
+
+
+def test_csv_loaded_with_token_rules(spark, tmp_path):
+    # Made-up export rows for the test.
+    path = tmp_path / "c.csv"
+    path.write_text("COLLISION_ID,BOROUGH,NUMBER OF PERSONS KILLED\n1,N/A,0\n2,  ,1.5\n")
+    with pytest.raises(Exception, match="number_of_persons_killed"):
+        load_crash_csv(spark, str(path)).collect()
+    rows = load_crash_csv(spark, str(path), strict=False).collect()
+    assert rows[0].borough is None and rows[1].borough == "  "

@@ -101,3 +101,10 @@ def test_walk_keeps_all_years_without_gap(spark):
     cov = feed_coverage(_responses(spark, rows), 2025, 2)
     assert sorted(r.year for r in cov.where("used").collect()) == [2023, 2024, 2025]
     assert holidays_from_coverage(cov).count() == 3
+
+
+def test_walk_can_keep_years_below_a_gap(spark):
+    t = dt.datetime(2025, 1, 1)
+    rows = [(2025, "US", t, 200, OK % 2025), (2024, "US", t, 503, None), (2023, "US", t, 200, OK % 2023)]
+    cov = feed_coverage(_responses(spark, rows), 2025, 2, stop_at_gap=False)
+    assert sorted(r.year for r in cov.where("used").collect()) == [2023, 2025]
