@@ -68,7 +68,9 @@ def zone_join(
     missing = {lon, lat} - set(points.columns)
     if missing:
         raise ValueError(f"missing required columns: {sorted(missing)}")
-    bands = zone_bands(zones, band_deg)
+    # The index is small and depends only on the boundary layer: keep it, so
+    # the size check and every later join with the same layer reuse it.
+    bands = zone_bands(zones, band_deg).cache()
     small = band_index_edges(bands) <= max_broadcast_edges
     bands = bands.select(
         F.col("zone_id"),

@@ -79,8 +79,10 @@ class JobParams:
 
 
 def calendar_for(spark: SparkSession, tables_dir: str, p: JobParams) -> DataFrame:
+    """The regional calendar, kept in memory: at most one row per day of the
+    requested years, reused by every query built on the same feed."""
     holidays = load_holiday_responses(spark, tables_dir, p.start_year, p.num_years)
-    return holiday_calendar(holidays, p.region)
+    return holiday_calendar(holidays, p.region).cache()
 
 
 def join_holidays(prepared: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -29,11 +29,11 @@ def _row(**kw):
 
 def test_tokens_nan_and_whole_counts(spark, tmp_path):
     rows = [
-        _row(borough="N/A", zip_code="  ", latitude=math.nan, number_of_persons_injured=2.0),
-        _row(borough="NA ", location="", number_of_persons_killed=math.nan),
-        _row(number_of_persons_injured=None),
+        _row(collision_id=1, borough="N/A", zip_code="  ", latitude=math.nan, number_of_persons_injured=2.0),
+        _row(collision_id=2, borough="NA ", location="", number_of_persons_killed=math.nan),
+        _row(collision_id=3, number_of_persons_injured=None),
     ]
-    out = load_crash_reports(spark, _landed(spark, rows, tmp_path)).collect()
+    out = sorted(load_crash_reports(spark, _landed(spark, rows, tmp_path)).collect(), key=lambda r: r.collision_id)
     assert out[0].borough is None and out[0].zip_code == "  " and out[0].latitude is None
     assert out[0].number_of_persons_injured == 2
     assert out[1].borough == "NA " and out[1].location is None and out[1].number_of_persons_killed is None
@@ -55,7 +55,7 @@ def test_extra_columns_pass_through_and_missing_fail(spark, tmp_path):
     tables = _landed(spark, rows, tmp_path, extra)
     df = load_crash_reports(spark, tables)
     assert df.columns[-1] == "officer_note"
-    assert [r.officer_note for r in df.collect()] == [None, "kept"]
+    assert sorted((r.officer_note for r in df.collect()), key=repr) == sorted([None, "kept"], key=repr)
     d = tmp_path / "nocoords"
     spark.read.parquet(f"{tables}/crash_reports.parquet").drop("longitude").write.parquet(str(d / "crash_reports.parquet"))
     with pytest.raises(ValueError, match="longitude"):
