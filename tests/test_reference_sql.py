@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from crashlens.plans import etl, quality, reports, stages, star, trends
+from crashlens.plans import etl, quality, reports, sketches, stages, star, trends
 from crashlens.plans.reference import reference_names, reference_sql
 from crashlens.sources import crash_reports, holidays
 
@@ -23,6 +23,8 @@ QUERIES = {
     "duplicate_dates": quality.duplicate_dates,
     "null_correlation": quality.null_correlation,
     "profile_nulls": quality.profile_nulls,
+    "preview": reports.preview,
+    "heavy_hitter_streets": sketches.heavy_hitter_streets,
     "holiday_feed_coverage": holidays.holiday_feed_coverage,
     "prepare_collisions": stages.prepare_collisions,
     "holiday_calendar": quality.holiday_calendar,
