@@ -70,3 +70,11 @@ def month_name(d: Column | str) -> Column:
 
 def first_of_month(d: Column | str) -> Column:
     return F.trunc(_col(d), "month")
+
+
+def crash_moment(date_col: str = "crash_date", hour_col: str = "crash_hour", time_col: str = "crash_time") -> Column:
+    """Crash date plus its ``HH:mm:ss`` time as a timestamp without zone;
+    null when the time is unknown."""
+    d = F.col(date_col)
+    minute = F.substring(time_col, 4, 2).cast("int")
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.col(hour_col), minute, F.lit(0))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.functions.dates import crash_moment
 from crashlens.operators.clean import clean_collisions
 from crashlens.operators.merge import merge_by_key
 from crashlens.operators.prepare import prepare_collisions
@@ -113,12 +114,6 @@ def daily_zone_counts(
     return _upsert_counts(counts, ["BoroName", "crash_date"], sink_dir, checkpoint_dir, available_now)
 
 
-def event_time():
-    d = F.col("crash_date")
-    minute = F.substring("crash_time", 4, 2).cast("int")
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.col("crash_hour"), minute, F.lit(0))
-
-
 def hourly_severity_windows(
     spark: SparkSession,
     landing_dir: str,
@@ -130,7 +125,7 @@ def hourly_severity_windows(
 ) -> StreamingQuery:
     """Tumbling one-hour windows of crash time per zone and severity."""
     rows = enriched_stream(spark, landing_dir, tables_dir, params)
-    timed = rows.where(F.col("crash_time").isNotNull()).withColumn("event_time", event_time())
+    timed = rows.where(F.col("crash_time").isNotNull()).withColumn("event_time", crash_moment())
     counts = timed.groupBy(F.window("event_time", "1 hour"), "BoroName", "severity").agg(
         F.count("*").alias("collisions")
     )

@@ -294,3 +294,26 @@ def test_stratified_sample_is_reproducible(final, rows):
     got = Counter((r.BoroName, r.severity) for r in a.collect())
     for k, n in strata.items():
         assert abs(got.get(k, 0) - 0.2 * n) <= 4 * (n * 0.2) ** 0.5 + 2
+
+
+def test_lag_quantiles_rank_error(final, rows):
+    import datetime as dt
+
+    lags = defaultdict(list)
+    for r in rows:
+        if r["crash_time"] is None:
+            continue
+        h, m, _ = map(int, r["crash_time"].split(":"))
+        start = dt.datetime.combine(r["crash_date"], dt.time(h, m))
+        lags[r["BoroName"]].append((r["ingested_at"] - start).total_seconds() / 3600.0)
+    out = sketches.approx_lag_quantiles.report(final).collect()
+    assert {r.BoroName for r in out} == set(lags)
+    for r in out:
+        values = sorted(lags[r.BoroName])
+        n = len(values)
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert any(abs(got - v) < 1e-9 for v in values)
+            below = sum(v < got - 1e-9 for v in values)
+            at_most = sum(v <= got + 1e-9 for v in values)
+            assert below - 0.01 * n <= q * n <= at_most + 0.01 * n
