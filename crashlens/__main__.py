@@ -1,6 +1,6 @@
 """Command line: run the collision job and its follow-up outputs.
 
-    python -m crashlens job --tables DIR --output DIR [--start-year 2023] [--num-years 0] [--region US-NY]
+    python -m crashlens job --tables DIR --output DIR [--start-year 2023] [--num-years 0] [--region US-NY] [--end-year Y]
     python -m crashlens star --final DIR --output DIR
     python -m crashlens quarantine --tables DIR --output DIR
     python -m crashlens report NAME --final DIR --output DIR
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--start-year", type=int, default=2023)
     job.add_argument("--num-years", type=int, default=0)
     job.add_argument("--region", default="US-NY")
+    job.add_argument("--end-year", type=int, default=None)
     star = sub.add_parser("star")
     star.add_argument("--final", required=True)
     star.add_argument("--output", required=True)
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"crashlens-{args.command}").getOrCreate()
     if args.command == "job":
-        run_job(spark, args.tables, args.output, JobParams(args.start_year, args.num_years, args.region))
+        run_job(spark, args.tables, args.output, JobParams(args.start_year, args.num_years, args.region, args.end_year))
     elif args.command == "star":
         write_star_schema(star_schema(read_final_table(spark, args.final)), args.output)
     elif args.command == "quarantine":

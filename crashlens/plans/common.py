@@ -14,9 +14,9 @@ def over_final(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Turn ``report(final, **options)`` into ``query(spark, tables_dir, ...)``.
 
     The query builds the final table from the landed inputs with the job's
-    parameters (start_year, num_years, region) and applies the report. Jobs
-    that already wrote the final table call the report on the table read back
-    instead, so the cleaning and zone join run once.
+    parameters (start_year, num_years, region, end_year) and applies the
+    report. Jobs that already wrote the final table call the report on the
+    table read back instead, so the cleaning and zone join run once.
     """
 
     @functools.wraps(report)
@@ -26,9 +26,10 @@ def over_final(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         start_year: int = 2023,
         num_years: int = 0,
         region: str = "US-NY",
+        end_year: int | None = None,
         **options,
     ) -> DataFrame:
-        final = final_collisions(spark, tables_dir, start_year, num_years, region)
+        final = final_collisions(spark, tables_dir, start_year, num_years, region, end_year)
         return report(final, **options)
 
     query.report = report

@@ -73,9 +73,13 @@ REQUIRED_FINAL = ("BoroName", "longitude", "location", "latitude")
 
 @dataclass(frozen=True)
 class JobParams:
+    """Years from ``start_year - num_years`` on (up to ``end_year`` if given)
+    and the region code whose holidays count."""
+
     start_year: int = 2023
     num_years: int = 0
     region: str = "US-NY"
+    end_year: int | None = None
 
 
 def calendar_for(spark: SparkSession, tables_dir: str, p: JobParams) -> DataFrame:
@@ -112,7 +116,7 @@ def stages(
     landed table again.
     """
     raw = load_crash_reports(spark, tables_dir)
-    prepared = prepare_collisions(raw, p.start_year, p.num_years)
+    prepared = prepare_collisions(raw, p.start_year, p.num_years, p.end_year)
     if keep_prepared:
         prepared = prepared.persist()
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, p))
@@ -123,7 +127,7 @@ def stages(
 
 def final_from_crashes(spark: SparkSession, crashes: DataFrame, tables_dir: str, p: JobParams) -> DataFrame:
     """Final rows for already loaded collision records (used by incremental runs)."""
-    prepared = prepare_collisions(crashes, p.start_year, p.num_years)
+    prepared = prepare_collisions(crashes, p.start_year, p.num_years, p.end_year)
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, p))
     zones = load_zone_boundaries(spark, tables_dir)
     return finalize(clean_collisions(joined, zones, how="inner"))
@@ -135,13 +139,14 @@ def final_collisions(
     start_year: int = 2023,
     num_years: int = 0,
     region: str = "US-NY",
+    end_year: int | None = None,
 ) -> DataFrame:
     """The final collision table as a lazy DataFrame.
 
     A collision inside two overlapping zones gives two rows; repeated
     landings stay as repeated rows.
     """
-    p = JobParams(start_year, num_years, region)
+    p = JobParams(start_year, num_years, region, end_year)
     return final_from_crashes(spark, load_crash_reports(spark, tables_dir), tables_dir, p)
 
 

@@ -32,7 +32,7 @@ from crashlens.streaming import landed_stream
 
 def enriched_stream(spark: SparkSession, landing_dir: str, tables_dir: str, params: JobParams) -> DataFrame:
     stream = landed_stream(spark, landing_dir)
-    prepared = prepare_collisions(stream, params.start_year, params.num_years)
+    prepared = prepare_collisions(stream, params.start_year, params.num_years, params.end_year)
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, params))
     zones = load_zone_boundaries(spark, tables_dir)
     return finalize(clean_collisions(joined, zones, how="inner"))

@@ -317,3 +317,10 @@ def test_lag_quantiles_rank_error(final, rows):
             below = sum(v < got - 1e-9 for v in values)
             at_most = sum(v <= got + 1e-9 for v in values)
             assert below - 0.01 * n <= q * n <= at_most + 0.01 * n
+
+
+def test_end_year_bounds_collisions(spark, odd):
+    from crashlens.plans.reports import count_by_year
+
+    years = {r.crash_year for r in count_by_year(spark, odd, start_year=2016, end_year=2018).collect()}
+    assert years and min(years) >= 2016 and max(years) <= 2018
