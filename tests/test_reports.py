@@ -324,3 +324,65 @@ def test_end_year_bounds_collisions(spark, odd):
 
     years = {r.crash_year for r in count_by_year(spark, odd, start_year=2016, end_year=2018).collect()}
     assert years and min(years) >= 2016 and max(years) <= 2018
+
+
+def _components(nodes, edges):
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = defaultdict(list)
+    for n in nodes:
+        groups[find(n)].append(n)
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+def test_hotspot_cell_clusters(final, rows):
+    from crashlens.plans.networks import hotspot_cell_clusters
+
+    cs, dense_at = 0.005, 3
+    cells = Counter((math.floor(r["longitude"] / cs), math.floor(r["latitude"] / cs)) for r in rows)
+    dense = {c for c, n in cells.items() if n >= dense_at}
+    edges = [
+        (c, (c[0] + dx, c[1] + dy))
+        for c in dense
+        for dx in (-1, 0, 1)
+        for dy in (-1, 0, 1)
+        if (dx, dy) != (0, 0) and (c[0] + dx, c[1] + dy) in dense
+    ]
+    comp = _components(dense, edges)
+    members = defaultdict(list)
+    for c, root in comp.items():
+        members[root].append(c)
+    expected = [
+        (x, y, root[0] * 1000003 + root[1], len(members[root]), sum(cells[m] for m in members[root]))
+        for (x, y), root in comp.items()
+    ]
+    assert len(dense) > 10
+    same(hotspot_cell_clusters.report(final, min_collisions=dense_at), expected)
+
+
+def test_street_network_components(final, rows):
+    from crashlens.plans.networks import street_network_components
+
+    nodes, links = set(), set()
+    for r in rows:
+        if r["location_type"] != "intersection":
+            continue
+        a, b = fold(r["on_street_name"]), fold(r["cross_street_name"])
+        nodes |= {s for s in (a, b) if s}
+        if a and b and a != b:
+            links.add((min(a, b), max(a, b)))
+    comp = _components(nodes, links)
+    size = Counter(comp.values())
+    touching = Counter(s for link in links for s in link)
+    expected = [(s, comp[s], size[comp[s]], touching.get(s, 0)) for s in nodes]
+    same(street_network_components.report(final), expected)
