@@ -13,13 +13,11 @@ from pyspark.sql import types as T
 
 from crashlens.functions.dates import parse_date, time_parts
 from crashlens.functions.text import clean_factor
-from crashlens.operators import calendar as cal_ops
 from crashlens.operators import profile as prof
 from crashlens.operators.clean import PLACE_COLUMNS, ZERO_LOCATION
 from crashlens.operators.prepare import prepare_collisions
-from crashlens.plans.etl import JobParams, calendar_for, stages
+from crashlens.plans.etl import JobParams, stages
 from crashlens.sources.crash_reports import FACTOR_COLUMNS, PERSON_COUNTS, load_crash_reports
-from crashlens.sources.holidays import load_holiday_responses
 
 RULES = ("bad_date", "null_date", "bad_time", "fractional_count", "zero_location", "no_place", "incomplete")
 
@@ -203,37 +201,6 @@ def factor_cleanup_audit(
     )
 
 
-def region_rejects(
-    spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
-) -> DataFrame:
-    """Holiday rows the region rule rejects (the complement of the calendar's input)."""
-    return cal_ops.reject_region(load_holiday_responses(spark, tables_dir, start_year, num_years), region)
-
-
-def holiday_calendar(
-    spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
-) -> DataFrame:
-    return calendar_for(spark, tables_dir, JobParams(start_year, num_years, region))
-
-
-def duplicate_dates(
-    spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
-) -> DataFrame:
-    return cal_ops.duplicate_dates(load_holiday_responses(spark, tables_dir, start_year, num_years), region)
-
-
-def earliest_date(
-    spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
-) -> DataFrame:
-    """Earliest kept collision date and earliest calendar date (one row)."""
-    prepared = prepare_collisions(load_crash_reports(spark, tables_dir), start_year, num_years)
-    cal = calendar_for(spark, tables_dir, JobParams(start_year, num_years, region))
-    return spark.range(1).select(
-        prepared.agg(F.min("crash_date")).scalar().alias("earliest_crash_date"),
-        cal.agg(F.min("holiday_date")).scalar().alias("earliest_holiday_date"),
-    )
-
-
 def _stage_frames(spark, tables_dir, start_year, num_years, region) -> dict[str, DataFrame]:
     return stages(spark, tables_dir, JobParams(start_year, num_years, region), keep_prepared=True)
 

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from crashlens.plans import etl, quality, reports, sketches, stages, star, trends
+from crashlens.plans import etl, holidays as holiday_plans, quality, reports, sketches, stages, star, trends
 from crashlens.plans.reference import reference_names, reference_sql
 from crashlens.sources import crash_reports, holidays
 
@@ -20,7 +20,7 @@ QUERIES = {
     "quality_scorecard": quality.quality_scorecard,
     "null_numeric_columns": quality.null_numeric_columns,
     "factor_cleanup_audit": quality.factor_cleanup_audit,
-    "duplicate_dates": quality.duplicate_dates,
+    "duplicate_dates": holiday_plans.duplicate_dates,
     "null_correlation": quality.null_correlation,
     "profile_nulls": quality.profile_nulls,
     "profile_table": quality.profile_table,
@@ -28,10 +28,10 @@ QUERIES = {
     "heavy_hitter_streets": sketches.heavy_hitter_streets,
     "holiday_feed_coverage": holidays.holiday_feed_coverage,
     "prepare_collisions": stages.prepare_collisions,
-    "holiday_calendar": quality.holiday_calendar,
-    "region_rejects": quality.region_rejects,
+    "holiday_calendar": holiday_plans.holiday_calendar,
+    "region_rejects": holiday_plans.region_rejects,
     "collision_holiday_etl": etl.final_collisions,
-    "earliest_date": quality.earliest_date,
+    "earliest_date": holiday_plans.earliest_date,
     "late_arrival_report": quality.late_arrival_report,
     "latest_crash_versions": quality.latest_crash_versions,
     "duplicate_collision_audit": quality.duplicate_collision_audit,
