@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.geo import polygon_edges, strictly_inside
 
-DEFAULT_BAND_DEG = 0.002
+DEFAULT_BAND_DEG = 0.0005
 # Largest band index, in edge entries, that is broadcast (about 32 bytes each).
 MAX_BROADCAST_EDGES = 4_000_000
 SALT_BUCKETS = 16
