@@ -84,7 +84,9 @@ class JobParams:
 
 def calendar_for(spark: SparkSession, tables_dir: str, p: JobParams) -> DataFrame:
     """The regional calendar, kept in memory: at most one row per day of the
-    requested years, reused by every query built on the same feed."""
+    requested years, reused by every query built on the same feed. The
+    cache lives as long as the session; after re-landing the feed in a
+    long-running session, clear it with ``spark.catalog.clearCache()``."""
     holidays = load_holiday_responses(spark, tables_dir, p.start_year, p.num_years)
     return holiday_calendar(holidays, p.region).cache()
 

@@ -39,3 +39,14 @@ def test_fact_round_trip(spark, odd):
         orig = [r[0] for r in final.select(column).collect()]
         expected = [v.strip() if v is not None else None for v in orig]
         assert sorted(map(repr, (r[0] for r in back.collect()))) == sorted(map(repr, expected))
+
+
+def test_star_schema_staged_numbering_matches(spark, odd):
+    final = final_collisions(spark, odd, start_year=2015).cache()
+    small = star_schema(final)
+    staged = star_schema(final, max_single_task=3)
+    for spec in STAR_DIMENSIONS:
+        a = sorted(map(tuple, small.dimensions[spec.name].collect()))
+        b = sorted(map(tuple, staged.dimensions[spec.name].collect()))
+        assert a == b
+    assert sorted(map(repr, small.fact.collect())) == sorted(map(repr, staged.fact.collect()))
