@@ -9,6 +9,10 @@ file. Replaying the same merge gives the same table, so a micro-batch or
 incremental batch that is retried after a failure is applied exactly once in
 effect.
 
+Keys spread over all buckets, so a large batch touches most of them
+whatever their number; a few buckets keep the file count low, and more
+only pay off when batches are small next to the table.
+
 With ``version_col`` the merge keeps, per key, only the rows with the
 greatest version among the table's and the new rows (identical copies count
 once), so an older row can never replace a newer one.
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def with_bucket(df: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
