@@ -61,14 +61,17 @@ def time_text(hour: Column, minute: Column) -> Column:
 
 
 def weekday_name(d: Column | str) -> Column:
+    """Full English weekday name ('Tuesday')."""
     return F.date_format(_col(d), "EEEE")
 
 
 def month_name(d: Column | str) -> Column:
+    """Full English month name ('July')."""
     return F.date_format(_col(d), "MMMM")
 
 
 def first_of_month(d: Column | str) -> Column:
+    """First day of the date's month."""
     return F.trunc(_col(d), "month")
 
 

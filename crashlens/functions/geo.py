@@ -158,6 +158,7 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
 
 
 def on_edge(e: Column, px: Column, py: Column) -> Column:
+    """True if the point lies on the edge (zero cross product, inside its box)."""
     return (
         (_cross(e, px, py) == 0)
         & (px >= F.least(e["x1"], e["x2"]))

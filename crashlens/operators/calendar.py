@@ -19,11 +19,13 @@ NAME_SEPARATOR = " / "
 
 
 def region_rule(region: str = "US-NY") -> Column:
+    """Never-null predicate: the holiday applies to ``region``."""
     matches = F.coalesce(F.exists("counties", lambda c: c.contains(region)), F.lit(False))
     return matches | F.col("counties").isNull() | F.coalesce(F.col("global"), F.lit(False))
 
 
 def keep_region(holidays: DataFrame, region: str = "US-NY") -> DataFrame:
+    """Holiday rows the region rule keeps."""
     return holidays.where(region_rule(region))
 
 

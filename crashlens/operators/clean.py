@@ -21,6 +21,7 @@ DERIVED_COLUMNS = ("total_injured", "total_killed", "severity", "location_type")
 
 
 def vehicle_count(cols: tuple[str, ...] = VEHICLE_COLUMNS) -> Column:
+    """Number of non-null vehicle type slots (0-5)."""
     total = F.lit(0)
     for c in cols:
         total = total + F.col(c).isNotNull().cast("int")
@@ -40,10 +41,12 @@ def casualty_total(df: DataFrame, word: str) -> Column:
 
 
 def severity(killed: Column, injured: Column) -> Column:
+    """'Fatal' if anyone was killed, else 'Injury' if anyone was hurt, else 'No Casualty'."""
     return F.when(killed > 0, "Fatal").when(injured > 0, "Injury").otherwise("No Casualty")
 
 
 def location_type(on_street: Column, cross_street: Column) -> Column:
+    """'intersection' with both streets, 'mid_block' with the on-street only, else 'off_street'."""
     return (
         F.when(on_street.isNotNull() & cross_street.isNotNull(), "intersection")
         .when(on_street.isNotNull(), "mid_block")
@@ -52,6 +55,7 @@ def location_type(on_street: Column, cross_street: Column) -> Column:
 
 
 def clean_factors(df: DataFrame, cols: tuple[str, ...] = FACTOR_COLUMNS) -> DataFrame:
+    """Apply the cause-text rule to the five factor columns."""
     return df.withColumns({c: clean_factor(F.col(c)) for c in cols})
 
 
@@ -80,6 +84,7 @@ def attach_zones(df: DataFrame, zones: DataFrame, how: str = "left") -> DataFram
 
 
 def add_casualty_features(df: DataFrame) -> DataFrame:
+    """Add total_injured, total_killed, severity and location_type."""
     out = df.withColumns(
         {"total_injured": casualty_total(df, "injured"), "total_killed": casualty_total(df, "killed")}
     )

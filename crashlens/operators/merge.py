@@ -29,10 +29,12 @@ DEFAULT_BUCKETS = 16
 
 
 def with_bucket(df: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the hash bucket of ``keys``."""
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
 def read_table(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -90,5 +92,6 @@ def _latest(df: DataFrame, keys: list[str], version_col: str) -> DataFrame:
 
 
 def read_merged(spark, target: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a bucketed table without its bucket column."""
     df = spark.read.parquet(target).drop(BUCKET)
     return df.select(*columns) if columns else df

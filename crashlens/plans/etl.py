@@ -155,6 +155,7 @@ def final_collisions(
 def joined_stage(
     spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
 ) -> DataFrame:
+    """Prepared rows with the holiday calendar joined, before cleaning."""
     return stages(spark, tables_dir, JobParams(start_year, num_years, region))["joined"]
 
 

@@ -22,12 +22,14 @@ def region_rejects(
 def holiday_calendar(
     spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
 ) -> DataFrame:
+    """One row per holiday date of the region, names merged (cached per session)."""
     return calendar_for(spark, tables_dir, JobParams(start_year, num_years, region))
 
 
 def duplicate_dates(
     spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
 ) -> DataFrame:
+    """Holiday dates occurring more than once before and after merging names."""
     return cal_ops.duplicate_dates(load_holiday_responses(spark, tables_dir, start_year, num_years), region)
 
 

@@ -36,6 +36,7 @@ def batch_bounds(landed: DataFrame, batches: int) -> list[tuple]:
 
 
 def committed_bound(spark: SparkSession, target: str):
+    """Upper bound of the last committed batch, or None before the first."""
     log_df = read_table(spark, f"{target.rstrip('/')}/_commits")
     if log_df is None:
         return None
@@ -52,6 +53,7 @@ def apply_batch(
     params: JobParams,
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
+    """Merge the latest versions landed in (lower, upper] into the target and commit."""
     cond = F.col("ingested_at") <= F.lit(upper)
     if lower is not None:
         cond = cond & (F.col("ingested_at") > F.lit(lower))

@@ -92,6 +92,7 @@ def severity_features(final: DataFrame) -> DataFrame:
 
 
 def severity_pipeline() -> Pipeline:
+    """Indexers, one-hot encoding, assembler, label indexer and logistic regression."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in SEVERITY_CATEGORICAL
     ]

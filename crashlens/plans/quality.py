@@ -67,6 +67,7 @@ def validate_crash_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the rule violations of every landed record to ``path``."""
     validate_crash_reports(spark, tables_dir).write.mode("overwrite").parquet(path)
 
 
@@ -117,6 +118,7 @@ def latest_versions(landed: DataFrame) -> DataFrame:
 
 
 def latest_crash_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest landing of every collision_id."""
     return latest_versions(load_crash_reports(spark, tables_dir))
 
 
@@ -172,6 +174,7 @@ def null_numeric_columns(
 
 
 def null_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Null out the numeric and boolean columns among ``columns``; other columns unchanged."""
     chosen = set(columns)
     cols = []
     for f in df.schema.fields:

@@ -16,10 +16,12 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_names() -> list[str]:
+    """Queries that have a reference statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "collision_ctes")
 
 
 def reference_sql(name: str) -> str:
+    """The full DuckDB statement for ``name``."""
     ctes = (SQL_DIR / "collision_ctes.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()
     return f"WITH\n{ctes}\n{body}"

@@ -38,16 +38,19 @@ def count_by_borough(final: DataFrame) -> DataFrame:
 
 @over_final
 def count_by_year(final: DataFrame) -> DataFrame:
+    """Collisions per crash year; zone-duplicated and repeated rows each count."""
     return final.groupBy("crash_year").agg(_count())
 
 
 @over_final
 def count_by_severity(final: DataFrame) -> DataFrame:
+    """Collisions per severity class."""
     return final.groupBy("severity").agg(_count())
 
 
 @over_final
 def count_by_location_type(final: DataFrame) -> DataFrame:
+    """Collisions, injured and killed per zone and location type."""
     return final.groupBy("BoroName", "location_type").agg(
         _count(), _sum_long("total_injured", "injured"), _sum_long("total_killed", "killed")
     )
@@ -75,11 +78,13 @@ def count_by_holiday(final: DataFrame) -> DataFrame:
 
 
 def holiday_year_counts(final: DataFrame) -> DataFrame:
+    """Collisions per holiday name and year (holiday rows only)."""
     return _holiday_counts(final).groupBy("holiday_name", "crash_year").agg(_count("collision_count"))
 
 
 @over_final
 def count_by_holiday_year(final: DataFrame) -> DataFrame:
+    """Collisions per holiday and year; years without any are absent."""
     return holiday_year_counts(final)
 
 
@@ -108,6 +113,7 @@ def monthly_pivot(final: DataFrame) -> DataFrame:
 
 @over_final
 def severity_by_zone_year(final: DataFrame) -> DataFrame:
+    """Collisions per zone, year and severity with the severity's share of the zone-year."""
     counts = final.groupBy("BoroName", "crash_year", "severity").agg(_count())
     w = Window.partitionBy("BoroName", "crash_year")
     return counts.withColumn("share", F.col("collisions") / F.sum("collisions").over(w))
@@ -115,6 +121,7 @@ def severity_by_zone_year(final: DataFrame) -> DataFrame:
 
 @over_final
 def hourly_weekday_profile(final: DataFrame) -> DataFrame:
+    """Collisions, injured and killed per weekday and hour (rows with a known hour)."""
     return (
         final.where(F.col("crash_hour").isNotNull())
         .groupBy("crash_day", "crash_hour")
@@ -124,6 +131,7 @@ def hourly_weekday_profile(final: DataFrame) -> DataFrame:
 
 @over_final
 def holiday_severity_mix(final: DataFrame) -> DataFrame:
+    """Severity shares on holidays and on other days."""
     counts = final.groupBy("is_public_holiday", "severity").agg(_count())
     w = Window.partitionBy("is_public_holiday")
     return counts.withColumn("share", F.col("collisions") / F.sum("collisions").over(w))
@@ -131,6 +139,7 @@ def holiday_severity_mix(final: DataFrame) -> DataFrame:
 
 @over_final
 def vehicle_count_casualties(final: DataFrame) -> DataFrame:
+    """Collisions, mean injured and fatal share by number of vehicles involved."""
     return final.groupBy("Number_of_involved_Vehicles").agg(
         _count(),
         F.avg("total_injured").alias("mean_injured"),

@@ -41,6 +41,7 @@ STAR_DIMENSIONS = (FACTORS, VEHICLE_TYPES, BOROUGHS, LOCATION_TYPES, SEVERITIES)
 
 
 def dimension(final: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The numbered dimension ``spec`` over a final table."""
     return build_dimension(final, list(spec.columns), spec.id_col, spec.desc_col)
 
 

@@ -29,6 +29,7 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> Dat
 
 
 def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Check and cast the declared columns, pass the others through."""
     present = {f.name: f for f in df.schema.fields}
     missing = [f.name for f in declared.fields if f.name not in present]
     if missing:

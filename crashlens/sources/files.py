@@ -25,6 +25,7 @@ from crashlens.sources.crash_reports import CRASH_REPORTS_SCHEMA, clean_landed
 
 
 def normalize_header(name: str) -> str:
+    """Header text to a column name: spaces to underscores, lower case."""
     return name.replace(" ", "_").lower()
 
 

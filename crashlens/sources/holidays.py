@@ -48,6 +48,7 @@ HOLIDAY_FIELDS = [f.name for f in HOLIDAY_SCHEMA.fields]
 
 
 def read_holiday_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed responses with the declared schema."""
     return read_declared(spark, table_path(tables_dir, HOLIDAY_RESPONSES), HOLIDAY_RESPONSES_SCHEMA)
 
 

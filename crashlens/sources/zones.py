@@ -28,6 +28,7 @@ ZONE_BOUNDARIES_SCHEMA = T.StructType(
 
 
 def read_zone_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boundary layer as landed (vertices in feet) with the declared schema."""
     return read_declared(spark, table_path(tables_dir, ZONE_BOUNDARIES), ZONE_BOUNDARIES_SCHEMA)
 
 

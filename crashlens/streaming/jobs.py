@@ -31,6 +31,7 @@ from crashlens.streaming import landed_stream
 
 
 def enriched_stream(spark: SparkSession, landing_dir: str, tables_dir: str, params: JobParams) -> DataFrame:
+    """Landed records as a stream, prepared, holiday-joined, cleaned and located."""
     stream = landed_stream(spark, landing_dir)
     prepared = prepare_collisions(stream, params.start_year, params.num_years, params.end_year)
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, params))
