@@ -1,16 +1,15 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Every node starts labelled with itself. Each round (a) gives every node the
-least label among itself and its neighbours and (b) jumps pointers: a node
-takes the label of its label. Labels only decrease and always name a node of
-the same component, so the loop ends with every node labelled by the least
-node of its component. Pointer jumping lets labels travel far more than one
-hop per round.
-
-Each round is two joins and an aggregation over edges and labels; its result
-is checkpointed to ``spark.checkpoint.dir`` so lineage stays one round long
-and a lost executor recomputes at most one round. The driver only counts the
-labels that changed.
+Two steps take turns until the links no longer change. The large-star step
+links every node's larger neighbours to the least node it knows; the small-star
+step does so for its smaller neighbours. Links only ever move towards smaller
+nodes of the same component, long chains fold up in few rounds, and what is
+left in the end is a star around the least node of each component.
+
+Each step is a combined aggregation and a join on links, so a node with very
+many neighbours is one that adaptive execution can split. Every round is
+checkpointed to ``spark.checkpoint.dir``: lineage stays one round long, and a
+lost executor costs one round at most. The driver sees two numbers a round.
 """
 
 from __future__ import annotations
@@ -18,14 +17,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+
+def _star(links: DataFrame, around: DataFrame) -> DataFrame:
+    """Link both ends of every ``(node, other)`` to the least node seen at ``node``."""
+    least = around.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    return (
+        links.join(least, "node")
+        .select(F.col("other").alias("node"), F.col("least").alias("other"))
+        .where("node <> other")
+        .distinct()
+    )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)``.
 
     ``component`` is the least node of the component; isolated nodes are
-    their own component. Node values may be of any orderable type.
+    their own component. Node values may be of any orderable type. There is no
+    limit on rounds: they end when no link changes.
     """
     spark = nodes.sparkSession
     if not spark.sparkContext.getCheckpointDir():
@@ -33,28 +42,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         if not conf_dir:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for iterative jobs")
         spark.sparkContext.setCheckpointDir(conf_dir)
-    both = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
+    # every link from its larger node to its smaller one
+    links = (
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
         .distinct()
         .checkpoint()
     )
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = lowest.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = lowest.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")
-        )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
+            break
+        seen = state
+        turned = links.select(F.col("other").alias("node"), F.col("node").alias("other"))
+        both = links.unionByName(turned)
+        large = _star(turned, both)
+        # a node's smaller neighbours and the node itself all go to the least of them
+        own = large.select("node", F.col("node").alias("other")).distinct()
+        links = _star(large.unionByName(own), large).checkpoint()
+    roots = links.select(F.col("node").alias("linked"), F.col("other").alias("component"))
+    found = nodes.select("node").distinct()
+    return found.join(roots, found["node"] == roots["linked"], "left").select("node", F.coalesce("component", "node").alias("component"))
