@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text that one step of array work looks at; arrays of eight bytes
 #: per text byte stay small whatever the batch size.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 #: White space that parts words: space, tab, line feed, vertical tab, form
 #: feed, carriage return.

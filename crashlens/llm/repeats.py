@@ -39,7 +39,7 @@ PACK_WINDOWS = 1000
 MINIMISER_PACKS = 20_000
 
 #: Text that is compared at a time.
-COMPARED_BYTES = 2 << 20
+COMPARED_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
