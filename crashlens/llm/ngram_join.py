@@ -112,6 +112,18 @@ def _signatures(n: int, percent: int, shared):
     return run
 
 
+def pack(ngrams: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, still in order: two sets of a thousand
+    n-grams seem to share one more than they do once in a million pairs."""
+    return (ngrams >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view("<u8")[:, 0]
+
+
 def _sent_sets(n: int):
     """Each text's set, once for every group it belongs to or looks at."""
 
@@ -120,7 +132,7 @@ def _sent_sets(n: int):
             for part, sets in _sets(batch, n):
                 groups = part.column("groups")
                 row = np.repeat(np.arange(len(part)), np.diff(groups.offsets.to_numpy()))
-                packed = pa.array([s.tobytes() for s in sets], pa.binary())
+                packed = pa.array([pack(s) for s in sets], pa.binary())
                 flat = groups.flatten()
                 for at in range(0, len(row), 2000):
                     some = pa.array(row[at : at + 2000])
@@ -162,26 +174,42 @@ class _Group:
         return np.flatnonzero(100 * common >= percent * (self.sizes + len(ngrams) - common))
 
 
+    def join(self, doc, ngrams: np.ndarray, percent: int) -> Iterator[tuple]:
+        """Links of a set with members that are not joined with it yet."""
+        for i in self.matches(ngrams, percent).tolist():
+            a, b = self.root(doc), self.root(self.docs[i])
+            if a != b:
+                self.above[max(a, b)] = min(a, b)
+                yield doc, self.docs[i]
+
+    def join_members(self, percent: int) -> Iterator[tuple]:
+        if self.ngrams is None and len(self.sets) > 1:
+            for doc, ngrams in zip(self.docs, self.sets, strict=True):
+                yield from self.join(doc, ngrams, percent)
+
+
 def _links(percent: int):
+    """Rows come group by group, each group's members before its guests."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, group = None, _Group()
+        name, group, kind = None, _Group(), None
         for batch in batches:
-            found = []
+            found, kind = [], batch.column("doc").type
             for lead, part, looks, doc, ngrams in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if name != (lead, part):
+                    found += group.join_members(percent)
                     name, group = (lead, part), _Group()
-                ngrams = np.frombuffer(ngrams, np.uint64)
-                if not looks:
+                ngrams = unpack(ngrams)
+                if looks:
+                    found += group.join_members(percent)
+                    found += group.join(doc, ngrams, percent)
+                else:
                     group.docs.append(doc)
                     group.sets.append(ngrams)
-                    continue
-                for i in group.matches(ngrams, percent).tolist():
-                    a, b = group.root(doc), group.root(group.docs[i])
-                    if a != b:
-                        group.above[max(a, b)] = min(a, b)
-                        found.append((doc, group.docs[i]))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, batch.column("doc").type) for x in zip(*found, strict=True)], ["src", "dst"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x in zip(*found, strict=True)], ["src", "dst"])
+        if found := [*group.join_members(percent)]:
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x in zip(*found, strict=True)], ["src", "dst"])
 
     return run
 
@@ -203,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     same = sets.where("size > 0").groupBy("size", "whole").agg(F.min("doc").alias("first_doc"))
     one = sets.join(same.select(F.col("first_doc").alias("doc")), "doc", "left_semi")
-    ngrams = one.select("doc", "size", F.explode("firsts").alias("ngram"))
+    ngrams = one.select("doc", "size", F.posexplode("firsts").alias("place", "ngram"))
     holders = F.count(F.lit(1)).over(Window.partitionBy("ngram"))
     common = ngrams.withColumn("holders", holders).where("holders > 1").drop("holders").checkpoint()
 
@@ -215,15 +243,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     matrix = (
         common.join(groups.select("doc", "lead", "part"), "doc")
-        .groupBy("ngram", "lead", "part")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("doc").alias("first_doc"))
+        .groupBy("ngram", "lead", "part", F.col("size").alias("its_size"))
+        .agg(F.min("place").alias("its_place"), F.min("doc").alias("first_doc"))
     )
-    # of two linked sets, the one with the larger id looks at the other's group
-    fits = (F.col("most") * 100 >= F.col("size") * percent) & (F.col("least") * percent <= F.col("size") * 100)
-    looks = common.join(matrix, "ngram").where(fits & (F.col("first_doc") < F.col("doc"))).select("lead", "part", "doc").distinct()
+    # What two sets have in common starts with this n-gram or an earlier one, so
+    # what follows it in the shorter rest must be enough. Of two linked sets, the
+    # one with the larger id looks at the other's group.
+    rest = F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place"))
+    enough = rest * (100 + percent) >= (F.col("size") + F.col("its_size")) * percent
+    looks = common.join(matrix, "ngram").where(enough & (F.col("first_doc") < F.col("doc"))).select("lead", "part", "doc").distinct()
     looked_at = looks.select("lead", "part").distinct()
     members = groups.join(looked_at, ["lead", "part"]).select("lead", "part", F.lit(0).alias("looks"), "doc")
-    sent = members.unionByName(looks.select("lead", "part", F.lit(1).alias("looks"), "doc"))
+    # members of a group meet there anyway
+    guests = looks.join(groups.select("lead", "part", "doc"), ["lead", "part", "doc"], "left_anti")
+    sent = members.unionByName(guests.select("lead", "part", F.lit(1).alias("looks"), "doc"))
     sent = sent.groupBy("doc").agg(F.collect_list(F.struct("lead", "part", "looks")).alias("groups"))
     met = texts.join(sent, "doc").mapInArrow(_sent_sets(n), f"lead long, part int, looks int, doc {doc}, ngrams binary")
     met = met.repartition("lead", "part").sortWithinPartitions("lead", "part", "looks")
