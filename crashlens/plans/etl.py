@@ -11,15 +11,18 @@ therefore cross no shuffle on the way to the sink.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.operators.calendar import holiday_calendar, log_rejected
 from crashlens.operators.clean import clean_collisions
 from crashlens.operators.prepare import prepare_collisions
-from crashlens.sources.crash_reports import FACTOR_COLUMNS, VEHICLE_COLUMNS, load_crash_reports
+from crashlens.sources import staged
+from crashlens.sources.crash_reports import CRASH_REPORTS_SCHEMA, FACTOR_COLUMNS, VEHICLE_COLUMNS, load_crash_reports
 from crashlens.sources.holidays import (
     feed_coverage,
     holidays_from_coverage,
@@ -83,12 +86,9 @@ class JobParams:
 
 
 def calendar_for(spark: SparkSession, tables_dir: str, p: JobParams) -> DataFrame:
-    """The regional calendar, kept in memory: at most one row per day of the
-    requested years, reused by every query built on the same feed. The
-    cache lives as long as the session; after re-landing the feed in a
-    long-running session, clear it with ``spark.catalog.clearCache()``."""
+    """The regional calendar: at most one row per day of the requested years."""
     holidays = load_holiday_responses(spark, tables_dir, p.start_year, p.num_years)
-    return holiday_calendar(holidays, p.region).cache()
+    return holiday_calendar(holidays, p.region)
 
 
 def join_holidays(prepared: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -100,12 +100,18 @@ def join_holidays(prepared: DataFrame, calendar: DataFrame) -> DataFrame:
     return joined.withColumn("is_public_holiday", F.col("holiday_date").isNotNull().cast("int"))
 
 
-def finalize(cleaned: DataFrame) -> DataFrame:
-    """Drop helper columns and rows that could not be located."""
+def finalize(cleaned: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Drop helper columns and rows that could not be located; ``extra``
+    columns of the input are passed through behind the job's own."""
     keep = F.lit(True)
     for c in REQUIRED_FINAL:
         keep = keep & F.col(c).isNotNull()
-    return cleaned.where(keep).select(*FINAL_COLUMNS)
+    return cleaned.where(keep).select(*FINAL_COLUMNS, *extra)
+
+
+def unknown_columns(crashes: DataFrame) -> list[str]:
+    """Columns of the landed table that its declaration does not know."""
+    return [c for c in crashes.columns if c not in CRASH_REPORTS_SCHEMA.names]
 
 
 def stages(
@@ -114,16 +120,16 @@ def stages(
     """The job's four inspection points: raw, prepared, joined, final.
 
     With ``keep_prepared`` the prepared rows (already cut to the requested
-    years) are persisted, so profiling the later stages does not parse the
+    years) are staged, so profiling the later stages does not parse the
     landed table again.
     """
     raw = load_crash_reports(spark, tables_dir)
     prepared = prepare_collisions(raw, p.start_year, p.num_years, p.end_year)
     if keep_prepared:
-        prepared = prepared.persist()
+        prepared = staged(prepared, "prepared")
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, p))
     zones = load_zone_boundaries(spark, tables_dir)
-    final = finalize(clean_collisions(joined, zones, how="inner"))
+    final = finalize(clean_collisions(joined, zones, how="inner"), unknown_columns(raw))
     return {"raw": raw, "prepared": prepared, "joined": joined, "final": final}
 
 
@@ -132,7 +138,7 @@ def final_from_crashes(spark: SparkSession, crashes: DataFrame, tables_dir: str,
     prepared = prepare_collisions(crashes, p.start_year, p.num_years, p.end_year)
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, p))
     zones = load_zone_boundaries(spark, tables_dir)
-    return finalize(clean_collisions(joined, zones, how="inner"))
+    return finalize(clean_collisions(joined, zones, how="inner"), unknown_columns(crashes))
 
 
 def final_collisions(
@@ -160,13 +166,17 @@ def joined_stage(
 
 
 def write_final_table(final: DataFrame, path: str) -> None:
-    """Parquet partitioned by crash_year; a rerun replaces the whole table."""
-    final.write.mode("overwrite").partitionBy("crash_year").parquet(path)
+    """Parquet partitioned by crash_year; a rerun replaces the whole table,
+    years it no longer has included, whatever the session's overwrite mode."""
+    final.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("crash_year").parquet(path)
 
 
-def read_final_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written final table back in its column order."""
-    return spark.read.parquet(path).select(*FINAL_COLUMNS)
+def read_final_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a written final table back in its column order. With the schema it
+    was written with, a table without rows can be read too."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    written = reader.parquet(path)
+    return written.select(*FINAL_COLUMNS, *(c for c in written.columns if c not in FINAL_COLUMNS))
 
 
 def run_job(
@@ -190,7 +200,7 @@ def run_job(
     log_rejected(holidays_from_coverage(coverage), params.region)
     st = stages(spark, tables_dir, params)
     write_final_table(st["final"], output_path)
-    written = read_final_table(spark, output_path)
+    written = read_final_table(spark, output_path, st["final"].schema)
     if profile:
         log_profiles({**st, "final": written})
     return written

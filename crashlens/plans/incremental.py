@@ -13,8 +13,9 @@ merge replaces rows by key.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.merge import DEFAULT_BUCKETS, merge_by_key, read_merged, read_table
@@ -43,6 +44,11 @@ def committed_bound(spark: SparkSession, target: str):
     return log_df.agg(F.max("upper_bound")).first()[0]
 
 
+def moment(value: datetime) -> Column:
+    """A landing time as a literal without a time zone, as the table has it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def apply_batch(
     spark: SparkSession,
     landed: DataFrame,
@@ -54,9 +60,9 @@ def apply_batch(
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge the latest versions landed in (lower, upper] into the target and commit."""
-    cond = F.col("ingested_at") <= F.lit(upper)
+    cond = F.col("ingested_at") <= moment(upper)
     if lower is not None:
-        cond = cond & (F.col("ingested_at") > F.lit(lower))
+        cond = cond & (F.col("ingested_at") > moment(lower))
     batch = latest_versions(landed.where(cond)).persist()
     try:
         rows = final_from_crashes(spark, batch, tables_dir, params)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import strip_space
 from crashlens.operators.dimensions import MAX_SINGLE_TASK, build_dimension, number_values
 from crashlens.plans.etl import FINAL_COLUMNS, final_collisions
+from crashlens.sources import staged
 from crashlens.sources.crash_reports import FACTOR_COLUMNS, VEHICLE_COLUMNS
 
 MAX_BROADCAST_DIMENSION = 5_000_000
@@ -81,7 +82,7 @@ def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> Sta
     pass (stacked as (dimension, value) pairs and deduplicated map-side).
     Each dimension is then numbered in code-point order; the per-dimension
     value counts (five numbers) decide between one sorted task per dimension
-    and the staged range numbering. Pass a written or persisted final table:
+    and the staged range numbering. Pass a written final table:
     the fact table reads it again.
     """
     pairs = F.array(
@@ -91,12 +92,12 @@ def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> Sta
             for c in spec.columns
         ]
     )
-    values = final.select(F.inline(pairs)).where(F.col("_value").isNotNull()).distinct().cache()
+    values = staged(final.select(F.inline(pairs)).where(F.col("_value").isNotNull()).distinct(), "star-values")
     sizes = {r["_dim"]: r["count"] for r in values.groupBy("_dim").count().collect()}
     dims = {}
     if all(n <= max_single_task for n in sizes.values()):
         w = Window.partitionBy("_dim").orderBy(F.col("_value").cast("binary"))
-        numbered = values.withColumn("_id", F.row_number().over(w).cast("int")).cache()
+        numbered = values.withColumn("_id", F.row_number().over(w).cast("int"))
         for spec in STAR_DIMENSIONS:
             dims[spec.name] = numbered.where(F.col("_dim") == spec.name).select(
                 F.col("_id").alias(spec.id_col), F.col("_value").alias(spec.desc_col)
@@ -104,7 +105,7 @@ def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> Sta
     else:
         for spec in STAR_DIMENSIONS:
             one = values.where(F.col("_dim") == spec.name).select(F.col("_value").alias(spec.desc_col))
-            dims[spec.name] = number_values(one, spec.desc_col, spec.id_col, max_single_task).cache()
+            dims[spec.name] = number_values(one, spec.desc_col, spec.id_col, max_single_task)
     return StarSchema(fact_table(final, dims, sizes), dims)
 
 
@@ -139,5 +140,5 @@ def collision_star_schema(
     spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
 ) -> DataFrame:
     """The fact table of the star schema (dimensions as in the dim_* queries)."""
-    final = final_collisions(spark, tables_dir, start_year, num_years, region).persist()
+    final = staged(final_collisions(spark, tables_dir, start_year, num_years, region), "star-final")
     return star_schema(final).fact

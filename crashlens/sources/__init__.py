@@ -60,3 +60,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             "running jobs that stage data"
         )
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result that several plans read to the shared folder, and read it back.
+
+    Unlike a cache it belongs to this one run: later queries never see it in
+    place of newer data, and it outlives lost executors.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
