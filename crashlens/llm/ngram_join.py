@@ -9,13 +9,17 @@ without comparing all pairs:
    order (the rest of one set is too small to reach the threshold). The order
    puts frequent n-grams last. A set that shares none of its first n-grams is
    done, which is the fate of most.
-3. The others form groups of like sets, by the least n-gram they share with
-   any. A token-group matrix says which groups hold which first n-grams, and so
-   which groups a set has to look at.
-4. A group's union of n-grams bounds the similarity with all its members at
+3. Each of the others is compared with one set, the least holder of most of its
+   first n-grams. That joins nearly all of a large class of near copies, at the
+   cost of one comparison a set.
+4. What is joined by then forms a group; so do sets that were compared with the
+   same one in vain. A token-group matrix says which groups hold which first
+   n-grams, and so which groups a set has to look at. It never looks at sets that
+   it is already joined with.
+5. A group's union of n-grams bounds the similarity with all its members at
    once. Only a group that can hold a match is opened and compared exactly.
 
-Groups hold a bounded number of sets and read the sets that look at them as a
+Groups hold a bounded number of n-grams and read the sets that look at them as a
 stream, so no group has to fit into memory. A task reports only links that join
 what it had not joined yet.
 """
@@ -36,8 +40,11 @@ from crashlens.sources import table_path
 WORDS = 5
 PERCENT = 80
 
-#: Sets in a group.
-GROUP_SETS = 256
+#: N-grams in all sets of a group, about; a larger set is a group of its own.
+GROUP_NGRAMS = 1 << 18
+
+#: Sets compared with one other in a task's group; more are split over several.
+GUESTS = 4096
 
 #: Frequent n-grams put last in the order, at most (eight bytes each, sent to
 #: every task). The order decides how much is compared, never what is found.
@@ -214,6 +221,66 @@ def _links(percent: int):
     return run
 
 
+def _compare(texts: DataFrame, sent: DataFrame, n: int, percent: int) -> DataFrame:
+    """``sent(lead, part, looks, doc)``, members and guests of groups -> links ``(src, dst)``."""
+    doc = texts.schema["doc"].dataType.simpleString()
+    groups = sent.groupBy("doc").agg(F.collect_list(F.struct("lead", "part", "looks")).alias("groups"))
+    met = texts.join(groups, "doc").mapInArrow(_sent_sets(n), f"lead long, part int, looks int, doc {doc}, ngrams binary")
+    met = met.repartition("lead", "part").sortWithinPartitions("lead", "part", "looks")
+    return met.mapInArrow(_links(percent), f"src {doc}, dst {doc}")
+
+
+def _with_hosts(hosts: DataFrame) -> DataFrame:
+    """``hosts(doc, host)`` -> each set as the guest of its host."""
+    guests = hosts.where("host <> doc")
+    parts = guests.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GUESTS).cast("int").alias("parts"))
+    lead = F.xxhash64("host").alias("lead")
+    part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    return (
+        guests.join(parts, "host").select(lead, part, F.lit(1).alias("looks"), "doc")
+        .unionByName(parts.select(lead, every_part, F.lit(0).alias("looks"), F.col("host").alias("doc")))
+    )
+
+
+def _with_other_groups(common: DataFrame, hosts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Groups and the sets that must look at them, given the ``classes(doc, class)`` known so far."""
+    several = classes.groupBy("class").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("class", F.col("class").alias("joined"))
+    up_to = Window.partitionBy("lead").orderBy("size", "doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    groups = (
+        hosts.join(classes, "doc")
+        .join(several, "class", "left")
+        .withColumn("lead", F.xxhash64(F.coalesce("joined", "host")))
+        .withColumn("part", F.floor((F.sum("size").over(up_to) - F.col("size")) / GROUP_NGRAMS).cast("int"))
+        .select("doc", "class", "joined", "lead", "part")
+        .checkpoint()
+    )
+    held = common.select("doc", "size", "place", "ngram").join(groups, "doc")
+    # an n-gram within one class leads to nothing new
+    between = held.groupBy("ngram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    held = held.join(between.select("ngram"), "ngram", "left_semi").checkpoint()
+    matrix = held.groupBy(
+        "ngram", F.col("lead").alias("its_lead"), F.col("part").alias("its_part"), F.col("joined").alias("its_joined"), F.col("size").alias("its_size")
+    ).agg(F.min("place").alias("its_place"), F.min("doc").alias("first_doc"))
+    # What two sets have in common starts with this n-gram or an earlier one, so
+    # what follows it in the shorter rest must be enough. Of two linked sets, the
+    # one with the larger id looks at the other's group.
+    rest = F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place"))
+    enough = rest * (100 + percent) >= (F.col("size") + F.col("its_size")) * percent
+    # members of a group meet there anyway
+    apart = F.coalesce(F.col("joined") != F.col("its_joined"), F.lit(True)) & ((F.col("lead") != F.col("its_lead")) | (F.col("part") != F.col("its_part")))
+    guests = (
+        held.join(matrix, "ngram")
+        .where(enough & apart & (F.col("first_doc") < F.col("doc")))
+        .select(F.col("its_lead").alias("lead"), F.col("its_part").alias("part"), F.lit(1).alias("looks"), "doc")
+        .distinct()
+        .checkpoint()
+    )
+    unjoined = groups.groupBy("lead", "part").agg(F.count(F.lit(1)).alias("n"), F.count("joined").alias("known")).where("n > 1 and known < n")
+    opened = guests.select("lead", "part").unionByName(unjoined.select("lead", "part")).distinct()
+    return groups.join(opened, ["lead", "part"]).select("lead", "part", F.lit(0).alias("looks"), "doc").unionByName(guests)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Classes of texts connected by a Jaccard similarity of ``percent`` or more.
 
@@ -232,35 +299,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = sets.where("size > 0").groupBy("size", "whole").agg(F.min("doc").alias("first_doc"))
     one = sets.join(same.select(F.col("first_doc").alias("doc")), "doc", "left_semi")
     ngrams = one.select("doc", "size", F.posexplode("firsts").alias("place", "ngram"))
-    holders = F.count(F.lit(1)).over(Window.partitionBy("ngram"))
-    common = ngrams.withColumn("holders", holders).where("holders > 1").drop("holders").checkpoint()
-
-    in_order = Window.partitionBy("lead").orderBy("size", "doc")
-    groups = (
-        common.groupBy("doc", "size").agg(F.min("ngram").alias("lead"))
-        .withColumn("part", F.floor((F.row_number().over(in_order) - 1) / GROUP_SETS).cast("int"))
+    holding = Window.partitionBy("ngram")
+    common = (
+        ngrams.withColumn("holders", F.count(F.lit(1)).over(holding))
+        .withColumn("first_holder", F.min("doc").over(holding))
+        .where("holders > 1")
+        .drop("holders")
         .checkpoint()
     )
-    matrix = (
-        common.join(groups.select("doc", "lead", "part"), "doc")
-        .groupBy("ngram", "lead", "part", F.col("size").alias("its_size"))
-        .agg(F.min("place").alias("its_place"), F.min("doc").alias("first_doc"))
-    )
-    # What two sets have in common starts with this n-gram or an earlier one, so
-    # what follows it in the shorter rest must be enough. Of two linked sets, the
-    # one with the larger id looks at the other's group.
-    rest = F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place"))
-    enough = rest * (100 + percent) >= (F.col("size") + F.col("its_size")) * percent
-    looks = common.join(matrix, "ngram").where(enough & (F.col("first_doc") < F.col("doc"))).select("lead", "part", "doc").distinct()
-    looked_at = looks.select("lead", "part").distinct()
-    members = groups.join(looked_at, ["lead", "part"]).select("lead", "part", F.lit(0).alias("looks"), "doc")
-    # members of a group meet there anyway
-    guests = looks.join(groups.select("lead", "part", "doc"), ["lead", "part", "doc"], "left_anti")
-    sent = members.unionByName(guests.select("lead", "part", F.lit(1).alias("looks"), "doc"))
-    sent = sent.groupBy("doc").agg(F.collect_list(F.struct("lead", "part", "looks")).alias("groups"))
-    met = texts.join(sent, "doc").mapInArrow(_sent_sets(n), f"lead long, part int, looks int, doc {doc}, ngrams binary")
-    met = met.repartition("lead", "part").sortWithinPartitions("lead", "part", "looks")
-    links = met.mapInArrow(_links(percent), f"src {doc}, dst {doc}")
+
+    # the least holder of most of a set's first n-grams: for near copies mostly the same one
+    hosts = common.groupBy("doc", "size").agg(F.mode("first_holder", deterministic=True).alias("host")).checkpoint()
+    joined = connected_components(hosts.select(F.col("doc").alias("node")), _compare(texts, _with_hosts(hosts), n, percent)).checkpoint()
+    others = _with_other_groups(common, hosts, joined.select(F.col("node").alias("doc"), F.col("component").alias("class")), percent)
+    links = _compare(texts, others, n, percent).unionByName(joined.select(F.col("node").alias("src"), F.col("component").alias("dst")))
 
     firsts = same.select(F.col("first_doc").alias("node"))
     classes = connected_components(firsts, links)
