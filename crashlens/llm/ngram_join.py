@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import SliceHashes, byte_values, pieces, text_bytes, words
@@ -230,9 +230,24 @@ def _compare(texts: DataFrame, sent: DataFrame, n: int, percent: int) -> DataFra
     return met.mapInArrow(_links(percent), f"src {doc}, dst {doc}")
 
 
+def _can_match(size: Column, place: Column, its_size: Column, its_place: Column, percent: int) -> Column:
+    """Whether two sets may be similar enough if an n-gram with these places in
+    their orders is the first they share: what follows it in the shorter rest
+    must be enough."""
+    return F.least(size - place, its_size - its_place) * (100 + percent) >= (size + its_size) * percent
+
+
+def _hosts(common: DataFrame, percent: int) -> DataFrame:
+    """``(doc, size, host, likely)``: the least holder of most of a set's first
+    n-grams, for near copies mostly the same one, and whether any least holder may match."""
+    first = F.col("first_holder")
+    may = _can_match(F.col("size"), F.col("place"), first["size"], first["place"], percent) & (first["doc"] != F.col("doc"))
+    return common.groupBy("doc", "size").agg(F.mode(first["doc"], deterministic=True).alias("host"), F.max(may).alias("likely"))
+
+
 def _with_hosts(hosts: DataFrame) -> DataFrame:
-    """``hosts(doc, host)`` -> each set as the guest of its host."""
-    guests = hosts.where("host <> doc")
+    """Each set that may match as the guest of its host."""
+    guests = hosts.where("likely and host <> doc")
     parts = guests.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GUESTS).cast("int").alias("parts"))
     lead = F.xxhash64("host").alias("lead")
     part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")
@@ -262,23 +277,21 @@ def _with_other_groups(common: DataFrame, hosts: DataFrame, classes: DataFrame,
     matrix = held.groupBy(
         "ngram", F.col("lead").alias("its_lead"), F.col("part").alias("its_part"), F.col("joined").alias("its_joined"), F.col("size").alias("its_size")
     ).agg(F.min("place").alias("its_place"), F.min("doc").alias("first_doc"))
-    # What two sets have in common starts with this n-gram or an earlier one, so
-    # what follows it in the shorter rest must be enough. Of two linked sets, the
-    # one with the larger id looks at the other's group.
-    rest = F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place"))
-    enough = rest * (100 + percent) >= (F.col("size") + F.col("its_size")) * percent
-    # members of a group meet there anyway
-    apart = F.coalesce(F.col("joined") != F.col("its_joined"), F.lit(True)) & ((F.col("lead") != F.col("its_lead")) | (F.col("part") != F.col("its_part")))
-    guests = (
+    # What two sets have in common starts with this n-gram or an earlier one. Of
+    # two linked sets, the one with the larger id looks at the other's group.
+    enough = _can_match(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place"), percent)
+    apart = F.coalesce(F.col("joined") != F.col("its_joined"), F.lit(True))
+    own = (F.col("lead") == F.col("its_lead")) & (F.col("part") == F.col("its_part"))
+    looks = (
         held.join(matrix, "ngram")
         .where(enough & apart & (F.col("first_doc") < F.col("doc")))
-        .select(F.col("its_lead").alias("lead"), F.col("its_part").alias("part"), F.lit(1).alias("looks"), "doc")
+        .select(F.col("its_lead").alias("lead"), F.col("its_part").alias("part"), "doc", own.alias("own"))
         .distinct()
         .checkpoint()
     )
-    unjoined = groups.groupBy("lead", "part").agg(F.count(F.lit(1)).alias("n"), F.count("joined").alias("known")).where("n > 1 and known < n")
-    opened = guests.select("lead", "part").unionByName(unjoined.select("lead", "part")).distinct()
-    return groups.join(opened, ["lead", "part"]).select("lead", "part", F.lit(0).alias("looks"), "doc").unionByName(guests)
+    members = groups.join(looks.select("lead", "part").distinct(), ["lead", "part"]).select("lead", "part", F.lit(0).alias("looks"), "doc")
+    # members of a group meet there anyway
+    return members.unionByName(looks.where("not own").select("lead", "part", F.lit(1).alias("looks"), "doc"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -302,14 +315,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     holding = Window.partitionBy("ngram")
     common = (
         ngrams.withColumn("holders", F.count(F.lit(1)).over(holding))
-        .withColumn("first_holder", F.min("doc").over(holding))
+        .withColumn("first_holder", F.min(F.struct("doc", "size", "place")).over(holding))
         .where("holders > 1")
         .drop("holders")
         .checkpoint()
     )
 
-    # the least holder of most of a set's first n-grams: for near copies mostly the same one
-    hosts = common.groupBy("doc", "size").agg(F.mode("first_holder", deterministic=True).alias("host")).checkpoint()
+    hosts = _hosts(common, percent).checkpoint()
     joined = connected_components(hosts.select(F.col("doc").alias("node")), _compare(texts, _with_hosts(hosts), n, percent)).checkpoint()
     others = _with_other_groups(common, hosts, joined.select(F.col("node").alias("doc"), F.col("component").alias("class")), percent)
     links = _compare(texts, others, n, percent).unionByName(joined.select(F.col("node").alias("src"), F.col("component").alias("dst")))
