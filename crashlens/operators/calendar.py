@@ -79,3 +79,11 @@ def log_rejected(holidays: DataFrame, region: str = "US-NY") -> None:
     """Write the rejected holiday rows to the log (the feed is small)."""
     for r in reject_region(holidays, region).collect():
         log.info("holiday outside region %s: %s %s %s", region, r["date"], r["localName"], r["counties"])
+
+
+def check_unique_dates(holidays: DataFrame, region: str = "US-NY") -> None:
+    """Log dates that several holidays share; fail if merging left any of them twice."""
+    for r in duplicate_dates(holidays, region).collect():
+        if r["stage"] == "after":
+            raise ValueError(f"holiday date {r['date']} occurs {r['occurrences']} times in the calendar")
+        log.info("holiday date %s occurs %s times before merging names", r["date"], r["occurrences"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.operators.calendar import holiday_calendar, log_rejected
+from crashlens.operators.calendar import check_unique_dates, holiday_calendar, log_rejected
 from crashlens.operators.clean import clean_collisions
 from crashlens.operators.prepare import prepare_collisions
 from crashlens.sources import staged
@@ -189,7 +189,8 @@ def run_job(
     """Run the whole job and return the written table read back.
 
     Steps: read the three inputs with declared schemas, log the holiday
-    feed's unused years and the rejected holidays, write the final table, and
+    feed's unused years, the rejected holidays and the dates that several
+    holidays share (merged, they must be unique), write the final table, and
     (optionally) log row and column counts and null shares at every stage.
     """
     from crashlens.operators.profile import log_profiles
@@ -197,7 +198,9 @@ def run_job(
     responses = read_holiday_responses(spark, tables_dir)
     coverage = feed_coverage(responses, params.start_year, params.num_years)
     log_feed_coverage(coverage)
-    log_rejected(holidays_from_coverage(coverage), params.region)
+    holidays = holidays_from_coverage(coverage)
+    log_rejected(holidays, params.region)
+    check_unique_dates(holidays, params.region)
     st = stages(spark, tables_dir, params)
     write_final_table(st["final"], output_path)
     written = read_final_table(spark, output_path, st["final"].schema)

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import logging
+
 import pytest
 
+from crashlens.operators.calendar import check_unique_dates
 from crashlens.plans.etl import FINAL_COLUMNS, JobParams, final_collisions, read_final_table, run_job
 from crashlens.plans.star import STAR_DIMENSIONS, star_schema, write_star_schema
 
@@ -43,3 +46,11 @@ def test_job_fails_without_coordinates(spark, sf001, tmp_path):
     )
     with pytest.raises(ValueError, match="latitude"):
         run_job(spark, str(tables), str(tmp_path / "out"))
+
+
+def test_shared_holiday_dates_are_logged(spark, caplog):
+    columns = "year int, date string, localName string, counties array<string>, global boolean"
+    days = [(2023, "2023-01-01", "A", None, True), (2023, "2023-01-01", "B", None, True), (2023, "2023-07-04", "C", None, True)]
+    with caplog.at_level(logging.INFO, logger="crashlens.operators.calendar"):
+        check_unique_dates(spark.createDataFrame(days, columns))
+    assert [r.getMessage() for r in caplog.records] == ["holiday date 2023-01-01 occurs 2 times before merging names"]
