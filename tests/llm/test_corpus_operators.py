@@ -208,3 +208,27 @@ def test_licences_are_inherited(spark):
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("GPL-3.0", "a/b/c"), "a/b/y.py": ("Apache-2.0", "a/b/y.py"),
         "a/b/c/COPYING.txt": ("GPL-3.0", "a/b/c/COPYING.txt"), "d/z": (None, None), None: (None, None), "a/q": ("MIT", "a"),
     }
+
+
+def test_standard_licence_texts_and_headers(spark):
+    # Owners and programs are made up for the test.
+    full = {p.stem: p.read_text() for p in licences.TEXTS.glob("*.txt")}
+    header = """# Copyright (C) 2020 Ann Example
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+
+import os
+"""
+    by = full["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", "Attribution")
+    made = {f"{name}/LICENSE": (text.replace("<copyright holders>", "Ann Example"), name) for name, text in full.items()} | {
+        "gpl/x.py": (header, "GPL-3.0"), "by/LICENSE": (by, "CC-BY-4.0"), "spdx/x.c": ("// SPDX-License-Identifier: MPL-2.0\nint x;", "MPL-2.0"),
+        "LICENSE": ("Copyright 2020 Example Ltd. All rights reserved.", "proprietary"), "own/LICENSE": ("You may look at this, but only on Sundays.", None),
+        "own/deep/x.py": ("code", None), "other/x.py": ("code", "proprietary"), "other/NOTICE": ("Thanks to all.", "proprietary"),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in made.items()], "path string, text string")
+    found = {r.path: (r.licence, r.declared_in) for r in licences.scan_licences(files).collect()}
+    assert {path: licence for path, (licence, _) in found.items()} == {path: licence for path, (_, licence) in made.items()}
+    assert found["own/deep/x.py"] == (None, None) and found["other/x.py"] == ("proprietary", "")
