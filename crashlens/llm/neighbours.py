@@ -14,6 +14,7 @@ Equal vectors are one vertex, however many rows share them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,10 @@ ORDERS, BLOCK = 8, 512
 SETTLED = 0.01
 
 #: Vertices, the best not looked at before, whose neighbours a query sees in each of its steps.
-BEAM, STEPS = 40, 5
+BEAM = 40
+
+#: Steps that each query takes at least, and the vertices found that it keeps.
+LEAST_STEPS, KEPT = 5, 200
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +172,16 @@ def _both_ways(graph: DataFrame) -> DataFrame:
 
 
 def search(graph: DataFrame, vertices: DataFrame, queries: DataFrame) -> DataFrame:
-    """``queries(node)``, vertices of the graph -> ``(node, other, score, rank)``, greedily."""
+    """``queries(node)``, vertices of the graph -> ``(node, other, score)``, greedily.
+
+    From ``LEAST_STEPS`` on, a query ends with the first step that leaves its
+    ``NEIGHBOURS`` best unchanged; the others go on without it.
+    """
     paths = _both_ways(graph).select(F.col("node").alias("via"), F.col("other").alias("next")).checkpoint()
     found = graph.join(queries, "node", "left_semi").select("node", "other", "score")
     passed = found.select("node", F.col("other").alias("via")).limit(0)
-    for _ in range(STEPS):
+    ended = found.limit(0)
+    for step in count(1):
         ahead = found.join(passed.withColumnRenamed("via", "other"), ["node", "other"], "left_anti")
         beam = _best(ahead, BEAM).select("node", F.col("other").alias("via")).checkpoint()
         passed = passed.unionByName(beam)
@@ -181,8 +190,15 @@ def search(graph: DataFrame, vertices: DataFrame, queries: DataFrame) -> DataFra
         asked = asked.unionByName(queries.select("node", F.col("node").alias("other"), F.lit(1).alias("own")))
         sent = asked.join(vertices.select(F.col("node").alias("other"), "vector"), "other").repartition("node").sortWithinPartitions("node")
         scored = sent.select("node", "other", "own", "vector").mapInArrow(_by_group("node", _answer), LINK).where("node <> other")
-        found = _best(found.unionByName(scored), BEAM * STEPS).select("node", "other", "score").checkpoint()
-    return found
+        merged = _best(found.unionByName(scored), KEPT).checkpoint()
+        if step >= LEAST_STEPS:
+            nearer = merged.where(F.col("rank") <= NEIGHBOURS).join(found, ["node", "other"], "left_anti")
+            queries = nearer.select("node").distinct().checkpoint()
+            ended = ended.unionByName(merged.join(queries, "node", "left_anti").select("node", "other", "score"))
+            if queries.isEmpty():
+                return ended
+            merged = merged.join(queries, "node", "left_semi")
+        found = merged.select("node", "other", "score")
 
 
 def nearest(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:

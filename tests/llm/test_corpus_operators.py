@@ -198,6 +198,16 @@ def test_neighbours_recall(spark):
     assert set(found) == set(range(0, 900, 20)) and hits / (45 * 20) >= 0.9
 
 
+def test_search_goes_on_while_it_finds_nearer_ones(spark):
+    # each vertex leads only to the next ten, and the farthest ones suit the query best
+    size = 90
+    vertices = spark.createDataFrame([(i, bytearray(np.array([i + 1, 0], "<f4").tobytes())) for i in range(size)], "node long, vector binary")
+    links = [(i, j, float((i + 1) * (j + 1))) for i in range(size) for j in range(i + 1, min(i + 11, size))]
+    found = neighbours.search(spark.createDataFrame(links, neighbours.LINK), vertices, spark.createDataFrame([(0,)], "node long"))
+    best = found.orderBy(F.desc("score")).limit(neighbours.NEIGHBOURS).collect()
+    assert [r.other for r in best] == list(range(size - 1, size - 1 - neighbours.NEIGHBOURS, -1))
+
+
 def test_licences_are_inherited(spark):
     made = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/y.py", "# Licensed under the Apache License, Version 2.0\ncode"),
