@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -146,29 +148,48 @@ def severity_classifier(final: DataFrame) -> DataFrame:
              "p_fatal", "p_injury", "p_no_casualty", "holdout")
 
 
+FORECAST_SCHEMA = "BoroName string, forecast_date date, horizon int, forecast double"
+YEAR_DAYS = 365.2425
+
+
+def _calendar_terms(day: np.ndarray, last: int, years: int) -> np.ndarray:
+    """Weekday, level of each year back from ``last`` and, from one full year on, yearly season."""
+    angle = 2 * np.pi * day / YEAR_DAYS
+    back = np.clip((last - day) // YEAR_DAYS, 0, years)
+    season = [wave(k * angle) for k in (1, 2, 3) for wave in (np.sin, np.cos)] if years else []
+    return np.column_stack([day[:, None] % 7 == np.arange(7), back[:, None] == np.arange(years + 1), *season]).astype(float)
+
+
 @over_final
-def daily_count_forecast(final: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Seasonal forecast per zone: for each of the next ``horizon`` days after
-    the last crash date, the mean count on the same weekday over the last
-    ``weeks`` weeks (zero days included), with a Poisson 95% band."""
-    daily = rolling_counts(final, 7)
-    last = daily.agg(F.max("crash_date")).scalar()
-    recent = daily.where(F.col("crash_date") > F.date_sub(last, weeks * 7))
-    profile = recent.groupBy("BoroName", F.dayofweek("crash_date").alias("dow")).agg(
-        F.avg("collisions").alias("forecast")
-    )
-    zones = daily.select("BoroName").distinct()
-    future = zones.select(
-        "BoroName", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    ).withColumn("forecast_date", F.date_add(last, F.col("horizon")))
-    joined = future.join(profile, (future["BoroName"] == profile["BoroName"]) & (F.dayofweek("forecast_date") == profile["dow"]), "left")
-    fc = F.coalesce(F.col("forecast"), F.lit(0.0))
-    return joined.select(
-        future["BoroName"],
+def daily_count_forecast(final: DataFrame, horizon: int = 28) -> DataFrame:
+    """Seasonal forecast per zone for each of the next ``horizon`` days after
+    the last crash date, with a Poisson 95% band.
+
+    Weekday and yearly season are fitted by least squares to the zone's whole
+    daily series (zero days included), around a level of its own for each year
+    back from the last day; the forecast stands on the latest level. A history
+    of less than a year shows no yearly season, so its weekday means are used.
+    """
+
+    def fit(series: pa.Table) -> pa.Table:
+        day = series.column("day").to_numpy()
+        last = int(day.max())
+        years = int((last - int(day.min()) + 1) // YEAR_DAYS)
+        weights = np.linalg.lstsq(_calendar_terms(day, last, years), series.column("collisions").to_numpy().astype(float), rcond=None)[0]
+        ahead = np.arange(1, horizon + 1)
+        counts = np.maximum(_calendar_terms(last + ahead, last, years) @ weights, 0.0)
+        dates = pa.array((last + ahead).astype(np.int32)).cast(pa.date32())
+        zone = pa.array([series.column("BoroName")[0].as_py()] * horizon, pa.string())
+        return pa.table({"BoroName": zone, "forecast_date": dates, "horizon": pa.array(ahead.astype(np.int32)), "forecast": pa.array(counts)})
+
+    daily = rolling_counts(final, 7).select("BoroName", F.unix_date("crash_date").alias("day"), "collisions")
+    fc = F.col("forecast")
+    return daily.groupBy("BoroName").applyInArrow(fit, FORECAST_SCHEMA).select(
+        "BoroName",
         "forecast_date",
-        F.col("horizon").cast("int").alias("horizon"),
+        "horizon",
         F.date_format("forecast_date", "EEEE").alias("weekday"),
-        fc.alias("forecast"),
+        "forecast",
         F.greatest(F.lit(0.0), fc - F.lit(1.96) * F.sqrt(fc)).alias("lower_95"),
         (fc + F.lit(1.96) * F.sqrt(fc)).alias("upper_95"),
     )

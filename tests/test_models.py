@@ -72,15 +72,33 @@ def test_poisson_recovers_planted_effects(spark):
     assert abs(coef["month_July"]) < 0.03
 
 
-def test_forecast_is_weekday_mean_of_recent_weeks(final):
-    rows = final.select("BoroName", "crash_date").collect()
+def test_forecast_of_a_short_history_is_its_weekday_mean(final):
+    end = final.agg(F.max("crash_date")).first()[0]
+    short = final.where(F.col("crash_date") > F.lit(end - dt.timedelta(days=300)))
+    rows = short.select("BoroName", "crash_date").collect()
     daily = defaultdict(int)
     for r in rows:
         daily[(r.BoroName, r.crash_date)] += 1
-    last = max(r.crash_date for r in rows)
-    out = models.daily_count_forecast.report(final).collect()
+    first, last = min(r.crash_date for r in rows), max(r.crash_date for r in rows)
+    out = models.daily_count_forecast.report(short).collect()
     assert len(out) == 28 * len({r.BoroName for r in rows})
-    for f in out[:40]:
-        days = [last - dt.timedelta(days=k) for k in range(56) if (last - dt.timedelta(days=k)).weekday() == f.forecast_date.weekday()]
+    assert {f.forecast_date for f in out} == {last + dt.timedelta(days=k) for k in range(1, 29)}
+    for f in out:
+        days = [last - dt.timedelta(days=k) for k in range((last - first).days + 1)]
+        days = [d for d in days if d.weekday() == f.forecast_date.weekday()]
         expected = sum(daily.get((f.BoroName, d), 0) for d in days) / len(days)
         assert abs(f.forecast - expected) < 1e-9
+
+
+def test_forecast_follows_a_planted_yearly_season(spark):
+    # Invented counts: a yearly wave, fewer on Sundays, and a lower level in the last year.
+    def rate(day):
+        return 30 + 15 * math.sin(2 * math.pi * day.timetuple().tm_yday / 365.25) - 6 * (day.weekday() == 6)
+
+    last = dt.date(2023, 3, 31)
+    days = [last - dt.timedelta(days=k) for k in range(4 * 365)]
+    counts = [("Bronx", d, round(rate(d) + 10 * (k >= 365))) for k, d in enumerate(days)]
+    made = spark.createDataFrame(counts, "BoroName string, crash_date date, n int").select("BoroName", "crash_date", F.explode(F.sequence(F.lit(1), "n")))
+    out = models.daily_count_forecast.report(made, horizon=90).collect()
+    assert len(out) == 90
+    assert max(abs(f.forecast - rate(f.forecast_date)) for f in out) < 1.5
