@@ -254,13 +254,16 @@ def mine_phrases(docs: DataFrame, lang_column: str = "lang", text_column: str =
         firsts = words.join(reach, "lang").where("f > done and f <= upto").select("lang", "phrase", "f")
         levels, known = [], firsts
         for length in range(2, longest + 1):
-            grown = _counted(texts, range(length, length + 1), _grown(Filter(known), common)).where(F.col("f") >= least)
-            start = firsts.select("lang", F.col("phrase").alias("start"))
-            known = staged(grown.withColumn("start", F.substring_index("phrase", " ", 1)).join(start, ["lang", "start"], "left_semi").select("lang", "phrase", "f"), "phrases")
+            grown = _counted(texts, range(length, length + 1), _grown(Filter(known), common))
+            known = staged(grown.where(F.col("f") >= least), "phrases")
             levels.append(known)
             if known.isEmpty():
                 break
-        found = _survivors(texts, words, sizes.select("lang", "n"), reduce(DataFrame.unionByName, levels), longest)
+        # the filter of first words may have let others through: those have their own turn
+        start = firsts.select("lang", F.col("phrase").alias("start"))
+        new = reduce(DataFrame.unionByName, levels).withColumn("start", F.substring_index("phrase", " ", 1))
+        new = staged(new.join(start, ["lang", "start"], "left_semi").select("lang", "phrase", "f"), "phrases")
+        found = _survivors(texts, words, sizes.select("lang", "n"), new, longest)
         if ranked is not None:
             found = found.unionByName(ranked.drop("rank"))
         ranked = staged(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best), "ranked-phrases")
