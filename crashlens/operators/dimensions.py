@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import strip_space
+from crashlens.sources import staged, work_dir
 
 MAX_SINGLE_TASK = 2_000_000
 
@@ -37,8 +38,6 @@ def number_values(
 
 
 def _number_staged(values: DataFrame, value: str, id_col: str, n: int) -> DataFrame:
-    from crashlens.sources import work_dir
-
     spark = values.sparkSession
     path = work_dir(spark, "dimension")
     parts = max(1, n // 1_000_000 + 1)
@@ -47,13 +46,13 @@ def _number_staged(values: DataFrame, value: str, id_col: str, n: int) -> DataFr
         .sortWithinPartitions(F.col(value).cast("binary"))
         .write.parquet(path)
     )
-    staged = spark.read.parquet(path).withColumn("_file", F.input_file_name())
-    files = staged.groupBy("_file").agg(F.min(F.col(value).cast("binary")).alias("_lo"), F.count("*").alias("_n"))
+    sorted_values = spark.read.parquet(path).withColumn("_file", F.input_file_name())
+    files = sorted_values.groupBy("_file").agg(F.min(F.col(value).cast("binary")).alias("_lo"), F.count("*").alias("_n"))
     offsets = files.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_file").orderBy(F.col(value).cast("binary"))
-    numbered = staged.join(F.broadcast(offsets), "_file").withColumn(
+    numbered = sorted_values.join(F.broadcast(offsets), "_file").withColumn(
         id_col, (F.col("_offset") + F.row_number().over(within)).cast("int")
     )
     return numbered.select(id_col, value)
@@ -67,5 +66,5 @@ def build_dimension(
     max_single_task: int = MAX_SINGLE_TASK,
 ) -> DataFrame:
     """(id_col, desc_col) over the stripped distinct values of ``columns``."""
-    values = distinct_stripped(df, columns, desc_col)
+    values = staged(distinct_stripped(df, columns, desc_col), "dimension-values")
     return number_values(values, desc_col, id_col, max_single_task)

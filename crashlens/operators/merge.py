@@ -1,44 +1,38 @@
-"""Keyed merge into a Parquet table laid out in hash buckets of the key.
-
-The target is partitioned by ``bucket = pmod(xxhash64(keys), buckets)``. A
-merge rewrites only the buckets its keys fall in: it reads those buckets
-(partition pruning), drops the rows of every touched key, adds the new rows,
-stages the result under ``<target>/_staging`` and swaps it in with a dynamic
-partition overwrite. A touched bucket left empty is overwritten with an empty
-file. Replaying the same merge gives the same table, so a micro-batch or
-incremental batch that is retried after a failure is applied exactly once in
-effect.
-
-Keys spread over all buckets, so a large batch touches most of them
-whatever their number; a few buckets keep the file count low, and more
-only pay off when batches are small next to the table.
-
-With ``version_col`` the merge keeps, per key, only the rows with the
-greatest version among the table's and the new rows (identical copies count
-once), so an older row can never replace a newer one.
+"""Keyed merge into a Parquet table that is only ever added to.
+
+A merge writes the new rows, and a mark for every key it touches, to a folder of
+its own and commits that folder in the table's ledger. Reading keeps, for each
+key, the rows of the latest merge that touched it. So a merge costs what its own
+rows cost, however large the table is; a stop at any point leaves the table as it
+was before or after the merge; and replaying a merge gives the same table.
+
+Reading has to look at all merges, so after ``COMPACT_AFTER`` of them the table is
+written out once as a snapshot, and readers start from there. Folders that
+readers no longer use stay until ``unused_folders`` are cleared by their owner.
+
+With ``version_col`` the table keeps, per key, only the row with the greatest
+version (identical copies count once), so an older row can never replace a
+newer one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+import json
+from functools import reduce
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from crashlens.sources import ledger
 
-def with_bucket(df: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the hash bucket of ``keys``."""
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+#: Files that a merge writes, each with some of the keys.
+DEFAULT_BUCKETS = 16
 
+#: Merges after which reading starts from a new snapshot.
+COMPACT_AFTER = 8
 
-def read_table(spark, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is none yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+TOUCHED, MERGE = "_touched", "_merge"
 
 
 def merge_by_key(
@@ -52,46 +46,50 @@ def merge_by_key(
     """Replace the target's rows for every touched key with ``rows``.
 
     ``touched`` lists the keys to replace (default: the keys of ``rows``);
-    a touched key without new rows is deleted.
+    a touched key without new rows is deleted. All merges into a table have the
+    same columns, keys and ``version_col``.
     """
     spark = rows.sparkSession
-    new = with_bucket(rows, keys, buckets)
-    keyset = with_bucket((touched if touched is not None else rows).select(*keys).distinct(), keys, buckets)
-    touched_buckets = sorted({r[0] for r in keyset.select(BUCKET).distinct().collect()})
-    if not touched_buckets:
-        return
-    existing = read_table(spark, target)
-    if existing is not None:
-        current = existing.where(F.col(BUCKET).isin(touched_buckets)).select(*new.columns)
-        if version_col is None:
-            kept = current.join(keyset.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(new)
-        else:
-            merged = _latest(current.unionByName(new), keys, version_col)
-    else:
-        merged = new if version_col is None else _latest(new, keys, version_col)
-    staging = f"{target.rstrip('/')}/_staging"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
-    present = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-    empty = staged.limit(0).drop(BUCKET)
-    for b in touched_buckets:
-        if b not in present and existing is not None:
-            empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BUCKET}={b}")
-
-
-def _latest(df: DataFrame, keys: list[str], version_col: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.desc(version_col))
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
-
-def read_merged(spark, target: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a bucketed table without its bucket column."""
-    df = spark.read.parquet(target).drop(BUCKET)
-    return df.select(*columns) if columns else df
+    changes = rows.withColumn(TOUCHED, F.lit(False))
+    if touched is not None and version_col is None:
+        marks = touched.select(*keys).distinct().withColumn(TOUCHED, F.lit(True))
+        changes = changes.unionByName(marks, allowMissingColumns=True)
+    folder = ledger.new_folder(target, "merge")
+    changes.repartition(buckets, *keys).write.parquet(folder)
+    details = json.dumps({"schema": rows.schema.jsonValue(), "keys": keys, "version_col": version_col})
+    ledger.commit(spark, target, "merge", folder, details)
+    if len(_current(ledger.steps(spark, target))) > COMPACT_AFTER:
+        snapshot = ledger.new_folder(target, "snapshot")
+        read_merged(spark, target).withColumn(TOUCHED, F.lit(False)).write.parquet(snapshot)
+        ledger.commit(spark, target, "snapshot", snapshot, details)
+
+
+def _current(steps: list[ledger.Step]) -> list[ledger.Step]:
+    """The steps that readers need: the last snapshot and the merges after it."""
+    last = max((i for i, step in enumerate(steps) if step.name == "snapshot"), default=0)
+    return steps[last:]
+
+
+def unused_folders(spark: SparkSession, target: str) -> list[str]:
+    """Folders of committed steps that readers starting now do not look at."""
+    steps = ledger.steps(spark, target)
+    return [step.folder for step in steps[: len(steps) - len(_current(steps))]]
+
+
+def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None) -> DataFrame:
+    """The table as of its last merge. ``ValueError`` if there was none."""
+    steps = _current(ledger.steps(spark, target))
+    if not steps:
+        raise ValueError(f"nothing was merged into {target} yet")
+    details = json.loads(steps[-1].details)
+    schema = T.StructType.fromJson(details["schema"])
+    written = T.StructType([*(T.StructField(f.name, f.dataType) for f in schema), T.StructField(TOUCHED, T.BooleanType())])
+    parts = [spark.read.schema(written).parquet(step.folder).withColumn(MERGE, F.lit(step.number)) for step in steps]
+    table = reduce(DataFrame.unionByName, parts)
+    of_key = Window.partitionBy(*details["keys"])
+    if version_col := details["version_col"]:
+        order = of_key.orderBy(F.desc(version_col), F.desc(MERGE))
+        table = table.withColumn("_nth", F.row_number().over(order)).where("_nth = 1")
+    elif len(steps) > 1:
+        table = table.withColumn("_last", F.max(MERGE).over(of_key)).where(F.col(MERGE) == F.col("_last"))
+    return table.where(~F.col(TOUCHED)).select(*(columns or schema.names))

@@ -5,9 +5,9 @@ order. For every collision_id in a batch, its latest landing is run through
 the job (prepare, holiday join, clean, locate) and replaces that id's rows in
 the target; an id whose latest version no longer passes the cleaning rules
 is removed. After every batch the upper bound of its interval is appended to
-a commit log next to the table, so a restarted run resumes after the last
-committed batch; re-applying an uncommitted batch is harmless because the
-merge replaces rows by key.
+a log of batches next to the table, so a restarted run resumes after the last
+logged batch; applying one again is harmless because the merge replaces rows
+by key.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.merge import DEFAULT_BUCKETS, merge_by_key, read_merged, read_table
-from crashlens.plans.etl import FINAL_COLUMNS, JobParams, final_from_crashes
+from crashlens.operators.merge import DEFAULT_BUCKETS, merge_by_key, read_merged
+from crashlens.plans.etl import JobParams, final_from_crashes
 from crashlens.plans.quality import latest_versions
-from crashlens.sources import work_dir
+from crashlens.sources import ledger, work_dir
 from crashlens.sources.crash_reports import load_crash_reports
 
 log = logging.getLogger(__name__)
@@ -38,10 +38,8 @@ def batch_bounds(landed: DataFrame, batches: int) -> list[tuple]:
 
 def committed_bound(spark: SparkSession, target: str):
     """Upper bound of the last committed batch, or None before the first."""
-    log_df = read_table(spark, f"{target.rstrip('/')}/_commits")
-    if log_df is None:
-        return None
-    return log_df.agg(F.max("upper_bound")).first()[0]
+    done = ledger.steps(spark, f"{target.rstrip('/')}/_batches")
+    return datetime.fromisoformat(done[-1].name) if done else None
 
 
 def moment(value: datetime) -> Column:
@@ -69,8 +67,7 @@ def apply_batch(
         merge_by_key(target, rows, ["collision_id"], touched=batch.select("collision_id"), buckets=buckets)
     finally:
         batch.unpersist()
-    commit = spark.createDataFrame([(upper,)], "upper_bound timestamp_ntz")
-    commit.write.mode("append").parquet(f"{target.rstrip('/')}/_commits")
+    ledger.commit(spark, f"{target.rstrip('/')}/_batches", upper.isoformat(), target)
     log.info("applied landings up to %s", upper)
 
 
@@ -91,7 +88,9 @@ def upsert_batches(
             continue
         apply_batch(spark, landed, tables_dir, target, done, upper, params, buckets)
         done = upper
-    return read_merged(spark, target, list(FINAL_COLUMNS))
+    if done is None:
+        return final_from_crashes(spark, landed, tables_dir, params)
+    return read_merged(spark, target)
 
 
 def upsert_collision_batches(

@@ -2,26 +2,24 @@
 
 Five numbered dimensions (factors, vehicle types, zones, location types,
 severities) and a fact table that swaps thirteen text columns for ids. The
-dimensions are small (distinct values only) and each is counted when it is
-numbered, so it is broadcast when that count is within the limit and joined
-by a shuffle otherwise; the fact table keeps the final table's partitioning.
+dimensions hold distinct values only and are written before the facts look
+their ids up, so Spark knows their size and broadcasts those that are small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import strip_space
 from crashlens.operators.dimensions import MAX_SINGLE_TASK, build_dimension, number_values
-from crashlens.plans.etl import FINAL_COLUMNS, final_collisions
+from crashlens.plans.etl import final_collisions
 from crashlens.sources import staged
 from crashlens.sources.crash_reports import FACTOR_COLUMNS, VEHICLE_COLUMNS
 
-MAX_BROADCAST_DIMENSION = 5_000_000
-
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -46,26 +44,24 @@ def dimension(final: DataFrame, spec: DimensionSpec) -> DataFrame:
     return build_dimension(final, list(spec.columns), spec.id_col, spec.desc_col)
 
 
-def _lookup(fact: DataFrame, dim: DataFrame, spec: DimensionSpec, column: str, small: bool) -> DataFrame:
+def _lookup(fact: DataFrame, dim: DataFrame, spec: DimensionSpec, column: str) -> DataFrame:
     key = f"_k_{column}"
     right = dim.select(F.col(spec.desc_col).alias(key), F.col(spec.id_col).alias(f"{column}_id"))
-    if small:
-        right = F.broadcast(right)
     keyed = fact.withColumn(key, strip_space(column))
     return keyed.join(right, key, "left").drop(key)
 
 
-def fact_table(final: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:
-    """Final rows with every dimension column replaced by its id (null stays null)."""
+def fact_table(final: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Final rows with every dimension column replaced by its id (null stays
+    null); all other columns stay."""
     fact = final
     id_cols = []
     for spec in STAR_DIMENSIONS:
-        small = sizes.get(spec.name, 0) <= MAX_BROADCAST_DIMENSION
         for column in spec.columns:
-            fact = _lookup(fact, dims[spec.name], spec, column, small)
+            fact = _lookup(fact, dims[spec.name], spec, column)
             id_cols.append(f"{column}_id")
     replaced = {c for spec in STAR_DIMENSIONS for c in spec.columns}
-    keep = [c for c in FINAL_COLUMNS if c not in replaced]
+    keep = [c for c in final.columns if c not in replaced]
     return fact.select(*keep, *id_cols)
 
 
@@ -75,16 +71,9 @@ class StarSchema:
     dimensions: dict[str, DataFrame]
 
 
-def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> StarSchema:
-    """Build all five dimensions and the fact table from one final table.
-
-    The distinct values of all thirteen dimension columns are found in one
-    pass (stacked as (dimension, value) pairs and deduplicated map-side).
-    Each dimension is then numbered in code-point order; the per-dimension
-    value counts (five numbers) decide between one sorted task per dimension
-    and the staged range numbering. Pass a written final table:
-    the fact table reads it again.
-    """
+def dimension_values(final: DataFrame) -> DataFrame:
+    """``(_dim, _value)``: the distinct values of all thirteen dimension columns,
+    found in one pass and deduplicated before the shuffle."""
     pairs = F.array(
         *[
             F.struct(F.lit(spec.name).alias("_dim"), strip_space(c).alias("_value"))
@@ -92,29 +81,50 @@ def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> Sta
             for c in spec.columns
         ]
     )
-    values = staged(final.select(F.inline(pairs)).where(F.col("_value").isNotNull()).distinct(), "star-values")
+    return final.select(F.inline(pairs)).where(F.col("_value").isNotNull()).distinct()
+
+
+def numbered_values(values: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> DataFrame:
+    """``(_dim, _id, _value)``: values numbered from 1 within their dimension, in
+    code-point order. The counts per dimension (five numbers) decide between one
+    sorted task each and the staged range numbering. Pass a written table."""
     sizes = {r["_dim"]: r["count"] for r in values.groupBy("_dim").count().collect()}
-    dims = {}
     if all(n <= max_single_task for n in sizes.values()):
         w = Window.partitionBy("_dim").orderBy(F.col("_value").cast("binary"))
-        numbered = values.withColumn("_id", F.row_number().over(w).cast("int"))
-        for spec in STAR_DIMENSIONS:
-            dims[spec.name] = numbered.where(F.col("_dim") == spec.name).select(
-                F.col("_id").alias(spec.id_col), F.col("_value").alias(spec.desc_col)
-            )
-    else:
-        for spec in STAR_DIMENSIONS:
-            one = values.where(F.col("_dim") == spec.name).select(F.col("_value").alias(spec.desc_col))
-            dims[spec.name] = number_values(one, spec.desc_col, spec.id_col, max_single_task)
-    return StarSchema(fact_table(final, dims, sizes), dims)
+        return values.select("_dim", F.row_number().over(w).cast("int").alias("_id"), "_value")
+    parts = [
+        number_values(values.where(F.col("_dim") == name).select("_value"), "_value", "_id", max_single_task).select(F.lit(name).alias("_dim"), "_id", "_value")
+        for name in sizes
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def as_dimensions(numbered: DataFrame) -> dict[str, DataFrame]:
+    """Each dimension's own table from ``(_dim, _id, _value)``."""
+    return {
+        spec.name: numbered.where(F.col("_dim") == spec.name).select(F.col("_id").alias(spec.id_col), F.col("_value").alias(spec.desc_col))
+        for spec in STAR_DIMENSIONS
+    }
+
+
+def star_schema(final: DataFrame, max_single_task: int = MAX_SINGLE_TASK) -> StarSchema:
+    """Build all five dimensions and the fact table from one final table.
+
+    Pass a written final table: the fact table reads it again.
+    """
+    values = staged(dimension_values(final), "star-values")
+    dims = as_dimensions(staged(numbered_values(values, max_single_task), "star-dimensions"))
+    return StarSchema(fact_table(final, dims), dims)
 
 
 def write_star_schema(star: StarSchema, path: str) -> None:
-    """Write fact and dimensions together under ``path`` in one run."""
+    """Write fact and dimensions under ``path``, each replacing its earlier table.
+    ``star_tables.publish`` replaces them as one set instead."""
     base = path.rstrip("/")
     for name, d in star.dimensions.items():
         d.write.mode("overwrite").parquet(f"{base}/{name}")
-    star.fact.write.mode("overwrite").partitionBy("crash_year").parquet(f"{base}/fact_collisions")
+    facts = star.fact.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("crash_year")
+    facts.parquet(f"{base}/fact_collisions")
 
 
 def _dimension_query(spec: DimensionSpec):

@@ -25,7 +25,7 @@ from crashlens.functions.dates import crash_moment
 from crashlens.operators.clean import clean_collisions
 from crashlens.operators.merge import merge_by_key
 from crashlens.operators.prepare import prepare_collisions
-from crashlens.plans.etl import JobParams, calendar_for, finalize, join_holidays
+from crashlens.plans.etl import JobParams, calendar_for, finalize, join_holidays, unknown_columns
 from crashlens.sources.zones import load_zone_boundaries
 from crashlens.streaming import landed_stream
 
@@ -36,7 +36,7 @@ def enriched_stream(spark: SparkSession, landing_dir: str, tables_dir: str, para
     prepared = prepare_collisions(stream, params.start_year, params.num_years, params.end_year)
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, params))
     zones = load_zone_boundaries(spark, tables_dir)
-    return finalize(clean_collisions(joined, zones, how="inner"))
+    return finalize(clean_collisions(joined, zones, how="inner"), unknown_columns(stream))
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
