@@ -1,12 +1,14 @@
 """Command line: run the collision job and its follow-up outputs.
 
     python -m crashlens job --tables DIR --output DIR [--start-year 2023] [--num-years 0] [--region US-NY] [--end-year Y]
+    python -m crashlens job --csv FILE --landed DIR --tables DIR --output DIR
     python -m crashlens star --final DIR --output DIR
     python -m crashlens quarantine --tables DIR --output DIR
     python -m crashlens report NAME --final DIR --output DIR
 
 ``job`` writes the final collision table (Parquet, partitioned by
-crash_year, replacing earlier output). ``star`` and ``report`` read that
+crash_year, replacing earlier output); with ``--csv`` it first lands the city's
+export as a table in the new folder ``--landed``. ``star`` and ``report`` read that
 written table, so the cleaning and zone join run once. The Spark session
 comes from ``spark-submit`` / the cluster defaults.
 """
@@ -19,7 +21,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from crashlens.plans import networks, reports, sketches, stages, trends
-from crashlens.plans.etl import JobParams, read_final_table, run_job
+from crashlens.plans.etl import JobParams, read_final_table, run_csv_job, run_job
 from crashlens.plans.quality import write_quarantine
 from crashlens.plans.star import star_schema, write_star_schema
 
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--num-years", type=int, default=0)
     job.add_argument("--region", default="US-NY")
     job.add_argument("--end-year", type=int, default=None)
+    job.add_argument("--csv", default=None)
+    job.add_argument("--landed", default=None)
     star = sub.add_parser("star")
     star.add_argument("--final", required=True)
     star.add_argument("--output", required=True)
@@ -52,11 +56,17 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--final", required=True)
     report.add_argument("--output", required=True)
     args = parser.parse_args(argv)
+    if args.command == "job" and bool(args.csv) != bool(args.landed):
+        parser.error("--csv and --landed go together")
 
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"crashlens-{args.command}").getOrCreate()
     if args.command == "job":
-        run_job(spark, args.tables, args.output, JobParams(args.start_year, args.num_years, args.region, args.end_year))
+        params = JobParams(args.start_year, args.num_years, args.region, args.end_year)
+        if args.csv:
+            run_csv_job(spark, args.csv, args.tables, args.landed, args.output, params)
+        else:
+            run_job(spark, args.tables, args.output, params)
     elif args.command == "star":
         write_star_schema(star_schema(read_final_table(spark, args.final)), args.output)
     elif args.command == "quarantine":

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from crashlens.operators.calendar import check_unique_dates, holiday_calendar, log_rejected
 from crashlens.operators.clean import clean_collisions
 from crashlens.operators.prepare import prepare_collisions
-from crashlens.sources import staged
+from crashlens.sources import staged, work_dir
 from crashlens.sources.crash_reports import CRASH_REPORTS_SCHEMA, FACTOR_COLUMNS, VEHICLE_COLUMNS, load_crash_reports
 from crashlens.sources.holidays import (
     feed_coverage,
@@ -30,6 +30,7 @@ from crashlens.sources.holidays import (
     log_feed_coverage,
     read_holiday_responses,
 )
+from crashlens.sources.files import land_crash_csv
 from crashlens.sources.zones import load_zone_boundaries
 
 log = logging.getLogger(__name__)
@@ -115,15 +116,16 @@ def unknown_columns(crashes: DataFrame) -> list[str]:
 
 
 def stages(
-    spark: SparkSession, tables_dir: str, p: JobParams = JobParams(), keep_prepared: bool = False
+    spark: SparkSession, tables_dir: str, p: JobParams = JobParams(), keep_prepared: bool = False, crashes: str | None = None
 ) -> dict[str, DataFrame]:
     """The job's four inspection points: raw, prepared, joined, final.
 
     With ``keep_prepared`` the prepared rows (already cut to the requested
     years) are staged, so profiling the later stages does not parse the
-    landed table again.
+    landed table again. ``crashes`` is the path of the landed records, if they
+    do not lie with the other tables.
     """
-    raw = load_crash_reports(spark, tables_dir)
+    raw = load_crash_reports(spark, tables_dir, path=crashes)
     prepared = prepare_collisions(raw, p.start_year, p.num_years, p.end_year)
     if keep_prepared:
         prepared = staged(prepared, "prepared")
@@ -179,14 +181,34 @@ def read_final_table(spark: SparkSession, path: str, schema: T.StructType | None
     return written.select(*FINAL_COLUMNS, *(c for c in written.columns if c not in FINAL_COLUMNS))
 
 
+def run_csv_job(spark: SparkSession, export: str, tables_dir: str, landed: str, output_path: str, params: JobParams = JobParams(), profile: bool = True) -> DataFrame:
+    """The job from its true start: land the city's CSV export, then run on it.
+
+    ``tables_dir`` holds the holiday and zone tables; the landed records are
+    written to ``landed``, which must be new, and stay there.
+    """
+    land_crash_csv(spark, export, landed)
+    return run_job(spark, tables_dir, output_path, params, profile, crashes=landed)
+
+
+def final_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the final table holds after a run for one more year and a rerun
+    without it over the same place."""
+    place = work_dir(spark, "final-table")
+    run_job(spark, tables_dir, place, JobParams(num_years=1), profile=False)
+    return run_job(spark, tables_dir, place)
+
+
 def run_job(
     spark: SparkSession,
     tables_dir: str,
     output_path: str,
     params: JobParams = JobParams(),
     profile: bool = True,
+    crashes: str | None = None,
 ) -> DataFrame:
-    """Run the whole job and return the written table read back.
+    """Run the whole job and return the written table read back. ``crashes`` is
+    the path of the landed records, if they do not lie with the other tables.
 
     Steps: read the three inputs with declared schemas, log the holiday
     feed's unused years, the rejected holidays and the dates that several
@@ -201,7 +223,7 @@ def run_job(
     holidays = holidays_from_coverage(coverage)
     log_rejected(holidays, params.region)
     check_unique_dates(holidays, params.region)
-    st = stages(spark, tables_dir, params)
+    st = stages(spark, tables_dir, params, crashes=crashes)
     write_final_table(st["final"], output_path)
     written = read_final_table(spark, output_path, st["final"].schema)
     if profile:

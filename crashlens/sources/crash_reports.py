@@ -78,7 +78,8 @@ def clean_landed(df: DataFrame, strict: bool = True, tokens: tuple[str, ...] = N
     return df.select(*cols)
 
 
-def load_crash_reports(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
-    """One row per landed record, repeated rows kept, typed and de-tokenized."""
-    raw = read_declared(spark, table_path(tables_dir, CRASH_REPORTS), CRASH_REPORTS_SCHEMA)
+def load_crash_reports(spark: SparkSession, tables_dir: str, strict: bool = True, path: str | None = None) -> DataFrame:
+    """One row per landed record, repeated rows kept, typed and de-tokenized.
+    ``path`` names the landed table if it does not lie with the others."""
+    raw = read_declared(spark, path or table_path(tables_dir, CRASH_REPORTS), CRASH_REPORTS_SCHEMA)
     return clean_landed(raw, strict=strict)

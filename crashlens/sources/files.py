@@ -2,9 +2,10 @@
 
 * ``read_crash_csv``: the city's CSV export. Every field is read as text (no
   schema inference pass over the data), headers are normalised (spaces to
-  ``_``, lower case), doubled quotes inside quoted fields are unescaped, and
-  declared columns are cast to their landed types with ``try_cast`` so a
-  malformed number becomes null instead of failing the read.
+  ``_``, lower case), quoted fields may hold commas, line breaks and doubled
+  quotes, and declared columns are cast to their landed types. Whole numbers
+  may be written with a point (``2.0``). ``land_crash_csv`` writes such an
+  export as the landed table that the job starts from.
 * ``read_holiday_json``: one JSON document per requested year, laid out as
   ``<root>/year=<yyyy>/<file>.json``; each file becomes one response row with
   its text as ``body``.
@@ -17,7 +18,9 @@ the rest of the job is unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,11 +32,31 @@ def normalize_header(name: str) -> str:
     return name.replace(" ", "_").lower()
 
 
-def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed collision records from CSV files with a header row."""
+def _number(text: Column, name: str, kind: T.DataType, strict: bool) -> Column:
+    """Text as a number of exactly its value. Other text is null, or with
+    ``strict`` fails the job, naming the column."""
+    if isinstance(kind, T.LongType):
+        exact = text.try_cast("decimal(38,10)")
+        number = F.when(exact == F.floor(exact), exact.try_cast(kind))
+    else:
+        number = text.try_cast(kind)
+    if not strict:
+        return number
+    error = F.raise_error(F.concat(F.lit(f"no number in {name}: "), text)).cast(kind)
+    return F.when(text.isNotNull() & number.isNull(), error).otherwise(number)
+
+
+def read_crash_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Landed collision records from CSV files with a header row.
+
+    Text that is no number in a number column becomes null, or fails the job
+    with ``strict``. One file is read by one task, since a line break may lie
+    within a record: hand large exports over in several files.
+    """
     text = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", None)
@@ -51,6 +74,8 @@ def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
         dtype = declared.get(name)
         if dtype is None or isinstance(dtype, T.StringType):
             cols.append(F.col(name))
+        elif isinstance(dtype, (T.LongType, T.DoubleType)):
+            cols.append(_number(F.col(name), name, dtype, strict).alias(name))
         else:
             cols.append(F.col(name).try_cast(dtype).alias(name))
     return text.select(*cols)
@@ -58,9 +83,21 @@ def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def load_crash_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """CSV export loaded like the landed table: tokens and NaN to null,
-    whole person counts (a fractional count fails the job unless ``strict``
-    is off)."""
-    return clean_landed(read_crash_csv(spark, path), strict=strict)
+    whole person counts. Unless ``strict`` is off, a fractional count or text
+    in a number column fails the job."""
+    return clean_landed(read_crash_csv(spark, path, strict), strict=strict)
+
+
+def land_crash_csv(spark: SparkSession, path: str, landed: str, moment: datetime | None = None) -> None:
+    """Write an export as a landed table at ``landed``; all records of this load
+    get the same ``ingested_at`` (default: now, in UTC)."""
+    moment = moment or datetime.now(timezone.utc).replace(tzinfo=None)
+    records = read_crash_csv(spark, path, strict=True)
+    missing = sorted(set(CRASH_REPORTS_SCHEMA.names) - set(records.columns) - {"ingested_at"})
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    stamped = records.withColumn("ingested_at", F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz"))
+    stamped.select(*CRASH_REPORTS_SCHEMA.names, *(c for c in records.columns if c not in CRASH_REPORTS_SCHEMA.names)).write.parquet(landed)
 
 
 def read_holiday_json(spark: SparkSession, root: str, country_code: str = "US") -> DataFrame:

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
-from crashlens.sources.files import load_crash_csv, read_crash_csv, read_holiday_json, read_zone_geojson
+from crashlens.sources.crash_reports import CRASH_REPORTS_SCHEMA
+from crashlens.sources.files import land_crash_csv, load_crash_csv, read_crash_csv, read_holiday_json, read_zone_geojson
 from crashlens.sources.holidays import feed_coverage, holidays_from_coverage
 
 
@@ -70,3 +72,22 @@ def test_csv_loaded_with_token_rules(spark, tmp_path):
         load_crash_csv(spark, str(path)).collect()
     rows = load_crash_csv(spark, str(path), strict=False).collect()
     assert rows[0].borough is None and rows[1].borough == "  "
+
+
+def test_export_is_landed_exactly(spark, tmp_path):
+    # Made-up export rows for the test: line breaks and spaces in text, whole numbers with a point.
+    others = [f.name for f in CRASH_REPORTS_SCHEMA if f.name not in ("collision_id", "crash_date", "on_street_name", "number_of_cyclist_injured", "ingested_at")]
+    header = ["COLLISION ID", "CRASH DATE", "ON STREET NAME", "NUMBER OF CYCLIST INJURED", *(c.upper().replace("_", " ") for c in others)]
+    line = lambda *first: ",".join([*first, *([""] * len(others))]) + "\n"
+    path = tmp_path / "export.csv"
+    path.write_text(",".join(header) + "\n" + line("9007199254740993", " x ", '"A, ""B""\r\nC  "', "2.0") + line("4", "", '""', ""), newline="")
+    moment = datetime(2024, 5, 6, 7, 8, 9, 10)
+    land_crash_csv(spark, str(path), str(tmp_path / "landed"), moment)
+    found = spark.read.parquet(str(tmp_path / "landed"))
+    assert found.schema.names == CRASH_REPORTS_SCHEMA.names and [f.dataType for f in found.schema] == [f.dataType for f in CRASH_REPORTS_SCHEMA]
+    rows = found.select("collision_id", "crash_date", "on_street_name", "number_of_cyclist_injured", "ingested_at").collect()
+    assert {tuple(r) for r in rows} == {(9007199254740993, " x ", 'A, "B"\r\nC  ', 2, moment), (4, None, "", None, moment)}
+    for wrong in ("two", "1.5"):
+        path.write_text(",".join(header) + "\n" + line("1", "", "", wrong))
+        with pytest.raises(Exception, match="number_of_cyclist_injured"):
+            land_crash_csv(spark, str(path), str(tmp_path / f"landed-{wrong}"))
