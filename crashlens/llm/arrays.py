@@ -8,6 +8,7 @@ multiplication whatever its length.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ import pyarrow.compute as pc
 #: per text byte stay small whatever the batch size.
 PIECE_BYTES = 1 << 19
 
+#: Bytes of a word whose hash is a sum of powers, at most.
+LONG_WORD = 256
+
 #: White space that parts words: space, tab, line feed, vertical tab, form
 #: feed, carriage return.
 SPACE = np.zeros(256, dtype=bool)
@@ -72,6 +76,16 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words. Sums of powers can agree on long words that are
+    built regularly, so those over ``LONG_WORD`` bytes get a cryptographic hash."""
+    hashes = SliceHashes(byte_values(data)).of(starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, np.uint64)[0]
+    return hashes
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string or binary column, and each row's offsets in
     them (one more than there are rows). Null counts as empty."""

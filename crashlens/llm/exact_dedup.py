@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import text_bytes
+from crashlens.llm.columns import keyed
 from crashlens.sources import table_path
 
 #: Fingerprints that one owner decodes at a time, at most about.
@@ -178,6 +179,11 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one row of each group of equal texts, all columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The documents with one row of each group of equal texts, all columns.
+
+    Rows count one by one, so repeated rows and null ids need no care. ``docs``
+    should be a table read from files.
+    """
+    rows, key = keyed(docs)
+    kept = exact_duplicates(rows, id_column=key).where("kept").select(F.col(key).alias("kept_key"))
+    return rows.join(kept, rows[key] == kept["kept_key"], "left_semi").drop(key)

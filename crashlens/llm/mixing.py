@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.columns import unused_name
 from crashlens.sources import table_path
 
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -130,5 +131,5 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as many times as the plan takes it."""
     plan = mix_plan(docs).where("copies > 0").select(F.col("doc_id").alias("planned"), F.col("source").alias("its"), F.col("size").alias("words"), "copies")
     same = docs["doc_id"].eqNullSafe(plan["planned"]) & docs["source"].eqNullSafe(plan["its"]) & (word_count(docs["text"]) == plan["words"])
-    taken = docs.join(plan, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(*(docs[c] for c in docs.columns))
+    nth = unused_name(docs, "nth")
+    return docs.join(plan, same).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), plan["copies"])).alias(nth)).drop(nth)

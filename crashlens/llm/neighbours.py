@@ -31,6 +31,9 @@ LINKS = 32
 #: Orders by random projection in which vectors meet at first, and the block size.
 ORDERS, BLOCK = 8, 512
 
+#: Blocks that a task goes through, about.
+PART_BLOCKS = 16
+
 #: The graph is done when a round changes fewer than this share of links.
 SETTLED = 0.01
 
@@ -149,7 +152,9 @@ LINK = "node long, other long, score float"
 def neighbour_graph(vertices: DataFrame, dims: int) -> DataFrame:
     """``vertices(node, vector)`` with packed 32-bit floats -> ``(node, other, score, rank)``."""
     ways = vertices.mapInArrow(_ordered(dims, ORDERS), "way long, place double, node long, vector binary")
-    blocks = ways.repartitionByRange("way", "place").sortWithinPartitions("way", "place")
+    # so many rows to a part that even the last block of each is a full one
+    parts = max(vertices.count() * ORDERS // (BLOCK * PART_BLOCKS), 1)
+    blocks = ways.repartitionByRange(parts, "way", "place").sortWithinPartitions("way", "place")
     graph = _best(blocks.mapInArrow(_met_in_blocks(LINKS), LINK), LINKS).checkpoint()
     total = graph.count()
     while total:

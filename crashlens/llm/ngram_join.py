@@ -33,7 +33,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.arrays import SliceHashes, byte_values, pieces, text_bytes, words
+from crashlens.llm.arrays import SliceHashes, pieces, text_bytes, word_hashes, words
+from crashlens.llm.columns import keyed
 from crashlens.operators.components import connected_components
 from crashlens.sources import table_path
 
@@ -62,7 +63,7 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray
     """
     data = _LOWER[data]
     starts, ends, bounds = words(data, offsets)
-    hashes = SliceHashes(SliceHashes(byte_values(data)).of(starts, ends))
+    hashes = SliceHashes(word_hashes(data, starts, ends))
     every = hashes.every(n)
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
@@ -340,6 +341,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each class of near copies (the least id), all columns."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """The documents with one of each class of near copies, all columns.
+
+    Rows count one by one, so repeated rows and null ids need no care, and texts
+    without words stay. ``docs`` should be a table read from files.
+    """
+    rows, key = keyed(docs)
+    kept = near_duplicates(rows, id_column=key).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key"))
+    return rows.join(kept, rows[key] == kept["kept_key"], "left_semi").drop(key)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.arrays import SliceHashes, byte_values, pieces, text_bytes, words
+from crashlens.llm.arrays import pieces, text_bytes, word_hashes, words
 from crashlens.llm.repeats import Units, covered, repeated_windows
 from crashlens.sources import table_path
 
@@ -25,7 +25,7 @@ GRAM = 4
 
 def _words(data: np.ndarray, offsets: np.ndarray):
     starts, ends, bounds = words(data, offsets)
-    return SliceHashes(byte_values(data)).of(starts, ends), bounds, starts, ends
+    return word_hashes(data, starts, ends), bounds, starts, ends
 
 
 def _word_columns(length: int):

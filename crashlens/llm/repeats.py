@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from crashlens.llm.arrays import SliceHashes, pieces, sliding_min, text_bytes
 
 #: Windows that one pack holds at most; packs are cut there, which changes no result.
-PACK_WINDOWS = 1000
+#: Hashes of runs of a thousand units and more could agree on regular texts.
+PACK_WINDOWS = 800
 
 #: Different packs that may meet under one minimiser.
 MINIMISER_PACKS = 20_000

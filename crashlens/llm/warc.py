@@ -33,9 +33,6 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes read from an archive at a time.
 CHUNK = 1 << 20
 
-#: A record's header block is at most this long.
-MOST_HEADER = 1 << 16
-
 #: Payload bytes that a batch of results holds, about.
 BATCH_BYTES = 8 << 20
 
@@ -111,8 +108,10 @@ def parse_record(window: _Window) -> tuple[dict[str, str], bytes, int]:
     window.has(len(VERSION))
     if not window.data.startswith(KNOWN_VERSIONS, window.at):
         raise ValueError("no version line")
-    while (end := window.data.find(b"\r\n\r\n", window.at, window.at + MOST_HEADER)) < 0:
-        if len(window.data) - window.at >= MOST_HEADER or not window.more():
+    seen = 0
+    while (end := window.data.find(b"\r\n\r\n", window.at + seen)) < 0:
+        seen = max(len(window.data) - window.at - 3, 0)
+        if not window.more():
             raise ValueError("no end of the header")
     head = end + 4 - window.at
     lines = window.data[window.at : end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -269,7 +268,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
 
     arrow = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     names, kinds = zip(*((name, arrow[kind]) for name, kind in (x.split() for x in RECORD_SCHEMA.split(", "))), strict=True)
-    return paths.select("path").repartition("path").mapInArrow(read, RECORD_SCHEMA)
+    # a number of its own, so that the short rows are not put together in one task
+    return paths.select("path").repartition(max(paths.count(), 1)).mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
