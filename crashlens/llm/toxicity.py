@@ -28,12 +28,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.llm.arrays import SPACE, pieces, text_bytes
+from crashlens.llm.arrays import PIECE_BYTES, SPACE, pieces, text_bytes
+from crashlens.llm.columns import unused_name
 from crashlens.sources import table_path
 
 #: Labelled texts used for training, at most, of each label.
 TRAINING_TEXTS = 1000
 
+#: Longer texts, in bytes, are not trained on.
+TRAINING_BYTES = 1 << 17
+
+#: Rows of a matrix that training works on at a time.
+TRAINED_ROWS = 1 << 12
+
 LANDMARKS = 160
 
 #: Letters a subsequence has, letters it may span, and what each letter of its span costs.
@@ -68,6 +75,20 @@ def _spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return letters[kept], np.append(first, len(kept)), text[first]
 
 
+def _spelled_in_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same, some texts at a time: the work needs many times their bytes."""
+    part = offsets[:-1] // PIECE_BYTES
+    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+    found = []
+    size = 0
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        letters, bounds, text = _spelled(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        found.append((letters, bounds[:-1] + size, text + a))
+        size += len(letters)
+    letters, bounds, text = (np.concatenate(x) for x in zip(*found, strict=True))
+    return letters, np.append(bounds, size), text
+
+
 def _subsequences(letters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each shape of gaps: where a subsequence begins, its number, its weight."""
     ends = np.repeat(bounds[1:], np.diff(bounds))
@@ -131,16 +152,24 @@ def _two_strongest(scores: np.ndarray, text: np.ndarray, texts: int) -> np.ndarr
     return np.clip(out, -1.0, 8.0)
 
 
-def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps; last is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.full(x.shape[1], penalty)
+def _fit_svm(features: np.ndarray, rows: np.ndarray, y: np.ndarray, cost: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
+    """Linear machine with squared hinge loss over ``features[rows]``, by Newton
+    steps; last is the bias. The normal equations are summed block by block."""
+    width = features.shape[1] + 1
+    ridge = np.full(width, penalty)
     ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
+    w = np.zeros(width)
     for _ in range(20):
-        inside = y * (x @ w) < 1
-        xi = x[inside] * cost[inside, None]
-        new = np.linalg.solve(xi.T @ x[inside] + np.diag(ridge), xi.T @ y[inside])
+        square, pull = np.diag(ridge), np.zeros(width)
+        for at in range(0, len(rows), TRAINED_ROWS):
+            part = slice(at, at + TRAINED_ROWS)
+            x = np.ones((len(rows[part]), width))
+            x[:, :-1] = features[rows[part]]
+            inside = y[part] * (x @ w) < 1
+            weighed = x[inside] * cost[part][inside, None]
+            square += weighed.T @ x[inside]
+            pull += weighed.T @ y[part][inside]
+        new = np.linalg.solve(square, pull)
         if np.allclose(new, w, atol=1e-7):
             break
         w = new
@@ -172,7 +201,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Scorer:
     data, offsets = text_bytes(pa.array(texts, pa.large_string()))
     ends = np.flatnonzero(np.isin(data, np.frombuffer(b".!?\n", np.uint8))) + 1
     cuts = np.union1d(ends, offsets)
-    letters, bounds, sentence = _spelled(data, cuts)
+    letters, bounds, sentence = _spelled_in_parts(data, cuts)
     text = np.searchsorted(offsets, cuts[:-1], "right")[sentence] - 1
 
     # each different word once
@@ -209,7 +238,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Scorer:
     of = np.repeat(np.arange(len(known)), np.diff(bounds))
     for at, number, weight in _subsequences(letters, bounds):
         hit = np.flatnonzero(row[number])
-        for part in np.array_split(hit, len(hit) // 200_000 + 1):
+        for part in np.array_split(hit, len(hit) // TRAINED_ROWS + 1):
             if len(part):
                 words = of[at[part]]
                 first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
@@ -217,7 +246,9 @@ def train(texts: list[str], toxic: np.ndarray) -> Scorer:
     kernel /= _norms(np.diff(bounds))[:, None]
     values, vectors = np.linalg.eigh(kernel[marks].astype(float) + 1e-3 * np.eye(len(marks)))
     root = vectors / np.sqrt(np.maximum(values, 1e-3))  # Nystrom: kernel @ root has the kernel as inner products
-    features = kernel @ root.astype(np.float32)
+    for at in range(0, len(kernel), TRAINED_ROWS):
+        kernel[at : at + TRAINED_ROWS] = kernel[at : at + TRAINED_ROWS] @ root.astype(np.float32)
+    features = kernel
 
     # the word that stands for each sentence, picked by the machine of the round before
     score = toxic_in / (toxic_in + 3 * clean_in + 2)
@@ -232,8 +263,8 @@ def train(texts: list[str], toxic: np.ndarray) -> Scorer:
         rows = np.r_[clean, witness]
         y = np.r_[-np.ones(len(clean)), np.ones(len(witness))]
         cost = np.r_[np.full(len(clean), 1.0), np.full(len(witness), max(len(clean) / len(witness) / 4, 1.0))]
-        fitted = _fit_svm(features[word[rows]].astype(float), y, cost)
-        score = features @ fitted[:-1]
+        fitted = _fit_svm(features, word[rows], y, cost)
+        score = features @ fitted[:-1].astype(np.float32)
 
     beta = root @ fitted[:-1]
     weights[used] = table[1:] @ beta
@@ -244,33 +275,34 @@ def train(texts: list[str], toxic: np.ndarray) -> Scorer:
 def fit_scorer(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str = "doc_id") -> Scorer:
     """Train on at most ``TRAINING_TEXTS`` texts of each label, picked by a hash of their ids.
 
-    Rows with a null text or a label other than 0 and 1 are left out.
+    Rows with a null text, one over ``TRAINING_BYTES``, or a label other than 0
+    and 1 are left out.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
     picked = [
-        rows.where(F.col("text").isNotNull() & (F.col("label") == label)).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).collect()
+        rows.where((F.octet_length("text") <= TRAINING_BYTES) & (F.col("label") == label)).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).collect()
         for label in (0, 1)
     ]
     both = [r for part in picked for r in part]
     return train([r["text"] for r in both], np.array([r["label"] for r in both], dtype=np.int64))
 
 
-def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to each row, from the whole text and nothing else.
+def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
+    """Add ``score_column`` (0 to 1) to each row, from the whole text and nothing else.
 
     Null and empty texts get the score of a text without words. Other columns
-    stay; one already named ``toxicity`` is replaced.
+    stay; one already named like the score is replaced.
     """
-    docs = docs.drop("toxicity")
+    docs = docs.drop(score_column)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, text_column):
                 scores = pa.array(shared.value.scores(*text_bytes(part.column(text_column))))
-                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, score_column])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("toxicity", T.DoubleType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(score_column, T.DoubleType())]))
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -302,4 +334,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that do not score as toxic, all columns."""
     scorer = fit_scorer(_training_rows(docs, labels))
-    return score_toxicity(docs, scorer).where("toxicity < 0.5").drop("toxicity")
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, scorer, score_column=score).where(F.col(score) < 0.5).drop(score)
