@@ -104,15 +104,17 @@ class Words:
         names = text_bytes(self.langs.dictionary)
         seeds = SliceHashes(byte_values(names[0])).of(names[1][:-1], names[1][1:])
         self.words = SliceHashes(byte_values(self.data)).of(self.starts, self.ends)
-        self.seeds = seeds[self.lang] if len(seeds) else np.zeros(0, np.uint64)
+        self.known = {1: mix(self.words ^ seeds[self.lang]) if len(seeds) else np.zeros(0, np.uint64)}
 
     def hashes(self, length: int) -> np.ndarray:
         """Hash of the phrase of ``length`` words from each word on; past the end
         of its piece it means nothing."""
-        out = mix(self.words ^ self.seeds)
-        for step in range(1, length):
+        if length not in self.known:
+            out = self.hashes(length - 1).copy()
+            step = length - 1
             out[:-step] = mix(out[:-step] * np.uint64(0x9E3779B97F4A7C15) + self.words[step:])
-        return out
+            self.known[length] = out
+        return self.known[length]
 
     def counted(self, at: np.ndarray, length: int) -> pa.RecordBatch:
         """How often each phrase of ``length`` words starts at the places ``at``."""
@@ -139,7 +141,8 @@ class Filter:
                     words = Words(part, 0)
                     first = np.flatnonzero(np.diff(words.room, prepend=0) >= 0) if len(words.room) else np.zeros(0, np.int64)
                     for length in np.unique(words.room[first]):
-                        places = _probes(words.hashes(int(length))[first[words.room[first] == length]]).ravel()
+                        own = words.hashes(int(length))[first[words.room[first] == length]]
+                        places = np.concatenate([_probe(own, probe) for probe in range(PROBES)])
                         bit = np.uint64(1) << (places & np.uint64(63))
                         yield pa.RecordBatch.from_arrays([pa.array((places >> np.uint64(6)).astype(np.int64)), pa.array(bit.view(np.int64))], ["place", "bits"])
 
@@ -151,13 +154,18 @@ class Filter:
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         table = self.table.value.view(np.uint64)
-        places = _probes(hashes)
-        return ((table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1)).all(axis=0)
-
-
-def _probes(hashes: np.ndarray) -> np.ndarray:
-    steps = np.arange(PROBES, dtype=np.uint64)[:, None] * (mix(hashes) | np.uint64(1))
-    return (hashes + steps) >> np.uint64(64 - FILTER_BITS)
+        found = np.zeros(len(hashes), bool)
+        left = np.arange(len(hashes))
+        for probe in range(PROBES):
+            places = _probe(hashes[left], probe)
+            left = left[(table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1]
+        found[left] = True
+        return found
+
+
+def _probe(hashes: np.ndarray, nth: int) -> np.ndarray:
+    place = hashes + np.uint64(nth) * (mix(hashes) | np.uint64(1)) if nth else hashes
+    return place >> np.uint64(64 - FILTER_BITS)
 
 
 def _counted(texts: DataFrame, lengths: range, wanted: Callable[[Words, int], np.ndarray]) -> DataFrame:
