@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import text_bytes
 from crashlens.llm.columns import keyed
+from crashlens.llm.filters import likely_among
 from crashlens.sources import table_path
 
 #: Fingerprints that one owner decodes at a time, at most about.
@@ -153,10 +154,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     suspects = (
         at_home.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(lambda a, b: _suspects(a, b), f"id {id_type}")
     )
+    suspects = suspects.distinct().checkpoint()
 
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     groups = (
-        texts.join(suspects.distinct(), texts["id"].eqNullSafe(suspects["id"]), "left_semi")
+        likely_among(texts, suspects, "id").alias("texts").join(suspects.alias("suspects"), F.col("texts.id").eqNullSafe(F.col("suspects.id")), "left_semi")
         .groupBy(lowered.alias("normal"))
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import SliceHashes, pieces, text_bytes, word_hashes, words
 from crashlens.llm.columns import keyed
+from crashlens.llm.filters import likely_among
 from crashlens.operators.components import connected_components
 from crashlens.sources import table_path
 
@@ -226,7 +227,7 @@ def _compare(texts: DataFrame, sent: DataFrame, n: int, percent: int) -> DataFra
     """``sent(lead, part, looks, doc)``, members and guests of groups -> links ``(src, dst)``."""
     doc = texts.schema["doc"].dataType.simpleString()
     groups = sent.groupBy("doc").agg(F.collect_list(F.struct("lead", "part", "looks")).alias("groups"))
-    met = texts.join(groups, "doc").mapInArrow(_sent_sets(n), f"lead long, part int, looks int, doc {doc}, ngrams binary")
+    met = likely_among(texts, sent, "doc").join(groups, "doc").mapInArrow(_sent_sets(n), f"lead long, part int, looks int, doc {doc}, ngrams binary")
     met = met.repartition("lead", "part").sortWithinPartitions("lead", "part", "looks")
     return met.mapInArrow(_links(percent), f"src {doc}, dst {doc}")
 

@@ -279,12 +279,21 @@ def fit_scorer(labelled: DataFrame, text_column: str = "text", label_column: str
     and 1 are left out.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    picked = [
-        rows.where((F.octet_length("text") <= TRAINING_BYTES) & (F.col("label") == label)).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).collect()
+    few = [
+        rows.where((F.octet_length("text") <= TRAINING_BYTES) & (F.col("label") == label)).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
         for label in (0, 1)
     ]
-    both = [r for part in picked for r in part]
-    return train([r["text"] for r in both], np.array([r["label"] for r in both], dtype=np.int64))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sorted((label, text) for batch in batches for text, label in zip(*(batch.column(c).to_pylist() for c in ("text", "label")), strict=True))
+        scorer = train([text for _, text in known], np.array([label for label, _ in known], dtype=np.int64))
+        yield pa.RecordBatch.from_pydict({"weights": [scorer.weights.tobytes()], "strongest": [scorer.strongest.tobytes()]})
+
+    # one task, so that the driver only sees the fitted weights
+    fitted = few[0].unionByName(few[1]).select("text", "label").coalesce(1).mapInArrow(fit, "weights binary, strongest binary").first()
+    if fitted is None:  # no labelled texts
+        return train([], np.zeros(0, np.int64))
+    return Scorer(np.frombuffer(fitted["weights"], np.float32), np.frombuffer(fitted["strongest"], np.float64))
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
