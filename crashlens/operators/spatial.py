@@ -19,10 +19,12 @@ share of the points) is spread over that many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.geo import polygon_edges, strictly_inside
+from crashlens.functions.geo import EARTH_METRES, polygon_edges, strictly_inside
 
 DEFAULT_BAND_DEG = 0.0005
 # Largest band index, in edge entries, that is broadcast (about 32 bytes each).
@@ -30,9 +32,16 @@ MAX_BROADCAST_EDGES = 4_000_000
 SALT_BUCKETS = 16
 
 
+def zone_edges(zones: DataFrame) -> DataFrame:
+    """One row ``zone_id, zone_name, e`` per edge of the layer; two equal
+    successive vertices make no edge."""
+    e = zones.select("zone_id", "zone_name", F.explode(polygon_edges(F.col("polygons"))).alias("e"))
+    return e.where((F.col("e.x1") != F.col("e.x2")) | (F.col("e.y1") != F.col("e.y2")))
+
+
 def zone_bands(zones: DataFrame, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
     """zone_id, zone_name, band, xmin, xmax, edges for every band a zone meets."""
-    e = zones.select("zone_id", "zone_name", F.explode(polygon_edges(F.col("polygons"))).alias("e"))
+    e = zone_edges(zones)
     lo = F.floor(F.least(e["e.y1"], e["e.y2"]) / F.lit(band_deg))
     hi = F.floor(F.greatest(e["e.y1"], e["e.y2"]) / F.lit(band_deg))
     banded = e.select("zone_id", "zone_name", "e", F.explode(F.sequence(lo, hi)).alias("band"))
@@ -96,3 +105,54 @@ def zone_join(
     return joined.drop(
         "_zb_point_band", "_zb_band", "_zb_xmin", "_zb_xmax", "_zb_edges", "_zb_salt", "_zb_point_salt"
     )
+
+
+def _edge_metres(lon, lat, e):
+    """Least distance from a point to an edge, on the plane that touches the
+    earth at the point: east-west lengths shrink with the point's latitude."""
+    east = lambda x: F.lit(EARTH_METRES) * F.cos(F.radians(lat)) * F.radians(x - lon)
+    north = lambda y: F.lit(EARTH_METRES) * F.radians(y - lat)
+    x1, y1 = east(e["x1"]), north(e["y1"])
+    dx, dy = east(e["x2"]) - x1, north(e["y2"]) - y1
+    along = F.coalesce(F.try_divide(-(x1 * dx + y1 * dy), dx * dx + dy * dy), F.lit(0.0))
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+    return F.hypot(x1 + along * dx, y1 + along * dy)
+
+
+def nearest_zone(points: DataFrame, zones: DataFrame, cell_deg: float = 0.01) -> DataFrame:
+    """The zone whose boundary is nearest to each point, with the distance.
+
+    ``points``: ``collision_id, latitude, longitude``, none null. Zones less than
+    a millimetre farther than the nearest count as equally near; the least
+    ``zone_id`` wins.
+
+    The points' cells are found first. From the middle of a cell every edge has
+    a distance, and no point of the cell is nearer to the edge or farther from it
+    by more than a bound that follows from the cell's size. Edges that cannot be
+    nearest to any point of the cell drop out, so that each point meets only the
+    few left in its own cell. The work on all edges grows with the area that the
+    points cover, not with their number.
+    """
+    cell = lambda c: F.floor(F.col(c) / F.lit(cell_deg))
+    keys = ["cell_x", "cell_y"]
+    placed = points.withColumns({"cell_x": cell("longitude"), "cell_y": cell("latitude")})
+    layer = zone_edges(zones).agg(F.collect_list(F.struct("zone_id", "zone_name", "e"))).scalar()
+    middle = lambda c: (F.col(c) + 0.5) * F.lit(cell_deg)
+    seen = placed.select(*keys).distinct().select(*keys, F.inline(layer))
+    half = F.lit(math.radians(cell_deg / 2))
+    reach = F.greatest(*[F.abs(F.radians(F.col(f"e.{x}") - middle("cell_x"))) for x in ("x1", "x2")])
+    slack = F.lit(EARTH_METRES) * half * F.hypot(reach + half + F.cos(F.radians(middle("cell_y"))), F.lit(1.0)) + 0.001
+    bounded = seen.select("*", _edge_metres(middle("cell_x"), middle("cell_y"), F.col("e")).alias("metres"), slack.alias("slack"))
+    least = F.min(F.col("metres") + F.col("slack")).over(Window.partitionBy(*keys))
+    able = bounded.withColumn("least", least).where(F.col("metres") - F.col("slack") <= F.col("least")).select(*keys, "zone_id", "zone_name", "e")
+    measured = placed.join(able, keys).withColumn("metres", _edge_metres(F.col("longitude"), F.col("latitude"), F.col("e")))
+    point = ["collision_id", "latitude", "longitude"]
+    per_zone = measured.groupBy(*point, "zone_id", "zone_name").agg(F.min("metres").alias("metres"))
+    nearest = F.min("metres").over(Window.partitionBy(*point))
+    return (
+        per_zone.withColumn("nearest", nearest)
+        .where(F.col("metres") < F.col("nearest") + 0.001)
+        .groupBy(*point)
+        .agg(F.min(F.struct("zone_id", "zone_name", "metres")).alias("zone"))
+        .select(*point, "zone.*")
+    )

@@ -12,35 +12,31 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import MONTH_NAMES, WEEKDAY_NAMES
 from crashlens.functions.text import fold_vehicle
-from crashlens.plans.common import over_final
-from crashlens.plans.etl import JobParams, calendar_for, final_collisions
+from crashlens.plans.common import over_final, over_final_and
+from crashlens.plans.etl import calendar_for
 from crashlens.plans.trends import calendar_days, daily_counts_on_days, rolling_counts
+from crashlens.sources import staged
 
 
-def holiday_effect_poisson(
-    spark: SparkSession, tables_dir: str, start_year: int = 2023, num_years: int = 0, region: str = "US-NY"
-) -> DataFrame:
+@over_final_and(calendar_for)
+def holiday_effect_poisson(final: DataFrame, calendar: DataFrame) -> DataFrame:
     """Poisson regression of daily collisions on weekday, month and holiday.
 
     Days are the calendar's full years (days without collisions count 0).
     Monday and January are the baselines; a term whose indicator is constant
     over the days is not identifiable and is left out.
     """
-    p = JobParams(start_year, num_years, region)
-    final = final_collisions(spark, tables_dir, start_year, num_years, region)
-    days = daily_counts_on_days(final, calendar_days(calendar_for(spark, tables_dir, p)))
-    return fit_holiday_poisson(days)
+    return fit_holiday_poisson(daily_counts_on_days(final, calendar_days(calendar)))
 
 
 def fit_holiday_poisson(days: DataFrame) -> DataFrame:
@@ -77,75 +73,111 @@ SCORE_SCHEMA = (
     "collision_id bigint, ingested_at timestamp_ntz, BoroName string, severity string, "
     "predicted_severity string, p_fatal double, p_injury double, p_no_casualty double, holdout boolean"
 )
-SEVERITY_CATEGORICAL = ("crash_day", "crash_month", "BoroName", "location_type", "_factor", "_vehicle")
-SEVERITY_NUMERIC = ("_hour", "Number_of_involved_Vehicles", "is_public_holiday")
+SEVERITY_CATEGORICAL = ("crash_day", "crash_month", "BoroName", "location_type", "factor", "vehicle", "hour")
+SEVERITY_NUMERIC = ("vehicles", "holiday")
+#: Width of the hashed features. Free text (causes, vehicle types) has no bound
+#: on its distinct values; the model's size must not follow it.
+SEVERITY_FEATURES = 4096
 
 
 def severity_features(final: DataFrame) -> DataFrame:
-    """Inputs known at report time: time, place, vehicles, causes, holiday."""
-    return final.withColumns(
-        {
-            "_hour": F.coalesce(F.col("crash_hour"), F.lit(-1)).cast("double"),
-            "_factor": F.concat(F.lit("factor:"), F.coalesce("contributing_factor_vehicle_1", F.lit("none"))),
-            "_vehicle": F.concat(F.lit("vehicle:"), F.coalesce(fold_vehicle("vehicle_type_code_1"), F.lit("none"))),
-            "_holdout": F.pmod(F.xxhash64("collision_id", "ingested_at"), F.lit(5)) == 0,
-        }
-    )
-
+    """Inputs known at report time: time, place, vehicles, causes, holiday.
 
-def severity_pipeline() -> Pipeline:
-    """Indexers, one-hot encoding, assembler, label indexer and logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in SEVERITY_CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in SEVERITY_CATEGORICAL],
-        outputCols=[f"{c}_oh" for c in SEVERITY_CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in SEVERITY_CATEGORICAL] + list(SEVERITY_NUMERIC), outputCol="features"
+    No casualty count is among them, since severity follows from those. Every
+    fifth collision number is held out, with all its versions and zones.
+    """
+    return final.select(
+        "collision_id",
+        "ingested_at",
+        "severity",
+        *("crash_day", "crash_month", "BoroName", "location_type"),
+        F.coalesce(F.col("crash_hour").cast("string"), F.lit("unknown")).alias("hour"),
+        F.coalesce("contributing_factor_vehicle_1", F.lit("none")).alias("factor"),
+        F.coalesce(fold_vehicle("vehicle_type_code_1"), F.lit("none")).alias("vehicle"),
+        F.col("Number_of_involved_Vehicles").cast("double").alias("vehicles"),
+        F.col("is_public_holiday").cast("double").alias("holiday"),
+        (F.col("collision_id") % 5 == 0).alias("holdout"),
     )
-    label = StringIndexer(inputCol="severity", outputCol="label", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, label, lr])
 
 
 @over_final
 def severity_classifier(final: DataFrame) -> DataFrame:
-    """Multinomial logistic regression of severity, trained on 80% of rows
-    (chosen by a hash of the record key) and scored on every row.
+    """Multinomial logistic regression of severity, trained on the collisions
+    whose number is not divisible by 5 and scored on every row.
 
     Columns: collision_id, ingested_at, BoroName, severity, predicted_severity,
-    p_fatal, p_injury, p_no_casualty, holdout.
+    p_fatal, p_injury, p_no_casualty, holdout. No rows if none can be trained on.
     """
-    data = severity_features(final)
-    train = data.where(~F.col("_holdout"))
-    if train.isEmpty():
+    data = staged(severity_features(final), "severity-features")
+    known = data.where(~F.col("holdout")).select("severity").distinct().orderBy("severity")
+    labels = [r.severity for r in known.collect()]
+    if not labels:
         return final.sparkSession.createDataFrame([], SCORE_SCHEMA)
-    model = severity_pipeline().fit(train)
-    labels = model.stages[-2].labels
-    scored = model.transform(data)
-    probs = vector_to_array("probability")
     names = F.array(*[F.lit(x) for x in labels])
-    out = scored.select(
+    hasher = FeatureHasher(
+        inputCols=[*SEVERITY_CATEGORICAL, *SEVERITY_NUMERIC],
+        categoricalCols=list(SEVERITY_CATEGORICAL),
+        numFeatures=SEVERITY_FEATURES,
+        outputCol="features",
+    )
+    hashed = hasher.transform(data)
+    train = hashed.where(~F.col("holdout")).select("features", (F.array_position(names, F.col("severity")) - 1).cast("double").alias("label"))
+    model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, elasticNetParam=0.0).fit(train)
+    scored = model.transform(hashed).withColumn("_p", vector_to_array("probability"))
+    chance = {"Fatal": "p_fatal", "Injury": "p_injury", "No Casualty": "p_no_casualty"}
+    return scored.select(
         "collision_id",
         "ingested_at",
         "BoroName",
         "severity",
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_severity"),
-        probs.alias("_p"),
-        F.col("_holdout").alias("holdout"),
+        *[(F.col("_p")[labels.index(k)] if k in labels else F.lit(0.0)).alias(v) for k, v in chance.items()],
+        "holdout",
     )
-    cols = {"Fatal": "p_fatal", "Injury": "p_injury", "No Casualty": "p_no_casualty"}
-    return out.select(
-        *[c for c in out.columns if c != "_p"],
-        *[
-            (F.col("_p")[labels.index(k)] if k in labels else F.lit(0.0)).alias(v)
-            for k, v in cols.items()
-        ],
-    ).select("collision_id", "ingested_at", "BoroName", "severity", "predicted_severity",
-             "p_fatal", "p_injury", "p_no_casualty", "holdout")
+
+
+def severity_metrics(scored: DataFrame) -> DataFrame:
+    """Precision and recall per severity and accuracy over the held-out rows of
+    ``scored(severity, predicted_severity, holdout)``, beside the accuracy of
+    always naming the severity most frequent among the rows learned from.
+
+    No rows if no row was held out or none was learned from.
+    """
+    matrix = scored.groupBy("severity", "predicted_severity", "holdout").agg(F.count("*").alias("n"))
+    rows_if = lambda condition: F.when(condition, F.col("n")).otherwise(0)
+    right = F.col("severity") == F.col("predicted_severity")
+    none = F.lit(0).cast("bigint")
+    parts = F.array(
+        F.struct(
+            F.col("severity"), rows_if(F.col("holdout")).alias("held_out"), none.alias("predicted"),
+            rows_if(F.col("holdout") & right).alias("correct"), rows_if(~F.col("holdout")).alias("learned"),
+        ),
+        F.struct(
+            F.col("predicted_severity").alias("severity"), none.alias("held_out"), rows_if(F.col("holdout")).alias("predicted"),
+            none.alias("correct"), none.alias("learned"),
+        ),
+    )
+    counts = ("held_out", "predicted", "correct", "learned")
+    per = matrix.select(F.inline(parts)).groupBy("severity").agg(*[F.sum(c).alias(c) for c in counts])
+    # One row per severity from here on.
+    everywhere = Window.partitionBy(F.lit(0))
+    total = lambda c: F.sum(c).over(everywhere)
+    usual = F.first("held_out").over(everywhere.orderBy(F.desc("learned"), "severity"))
+    measured = per.select(
+        "severity", "held_out", "predicted", "correct",
+        F.try_divide("correct", "predicted").alias("precision"),
+        F.try_divide("correct", "held_out").alias("recall"),
+        F.try_divide(total("correct"), total("held_out")).alias("accuracy"),
+        F.try_divide(usual, total("held_out")).alias("baseline"),
+        total("learned").alias("_learned"),
+    )
+    return measured.where((F.col("_learned") > 0) & F.col("accuracy").isNotNull()).drop("_learned")
+
+
+@over_final
+def severity_classifier_metrics(final: DataFrame) -> DataFrame:
+    """How well the severity model does on the collisions it did not learn from."""
+    return severity_metrics(severity_classifier.report(final))
 
 
 FORECAST_SCHEMA = "BoroName string, forecast_date date, horizon int, forecast double"
@@ -160,31 +192,42 @@ def _calendar_terms(day: np.ndarray, last: int, years: int) -> np.ndarray:
     return np.column_stack([day[:, None] % 7 == np.arange(7), back[:, None] == np.arange(years + 1), *season]).astype(float)
 
 
-@over_final
-def daily_count_forecast(final: DataFrame, horizon: int = 28) -> DataFrame:
-    """Seasonal forecast per zone for each of the next ``horizon`` days after
-    the last crash date, with a Poisson 95% band.
+def forecast_days(daily: DataFrame, horizon: int) -> DataFrame:
+    """Forecast each zone's ``horizon`` days after the last of its series
+    ``daily(BoroName, crash_date, collisions)``, which has every day once.
 
     Weekday and yearly season are fitted by least squares to the zone's whole
-    daily series (zero days included), around a level of its own for each year
-    back from the last day; the forecast stands on the latest level. A history
-    of less than a year shows no yearly season, so its weekday means are used.
+    series (zero days included), around a level of its own for each year back
+    from the last day; the forecast stands on the latest level. A history of
+    less than a year shows no yearly season, so its weekday means are used, and
+    one of less than four weeks only its mean.
     """
 
     def fit(series: pa.Table) -> pa.Table:
         day = series.column("day").to_numpy()
+        seen = series.column("collisions").to_numpy().astype(float)
         last = int(day.max())
-        years = int((last - int(day.min()) + 1) // YEAR_DAYS)
-        weights = np.linalg.lstsq(_calendar_terms(day, last, years), series.column("collisions").to_numpy().astype(float), rcond=None)[0]
         ahead = np.arange(1, horizon + 1)
-        counts = np.maximum(_calendar_terms(last + ahead, last, years) @ weights, 0.0)
+        if len(day) < 28:
+            counts = np.full(horizon, seen.mean())
+        else:
+            years = int((last - int(day.min()) + 1) // YEAR_DAYS)
+            weights = np.linalg.lstsq(_calendar_terms(day, last, years), seen, rcond=None)[0]
+            counts = np.maximum(_calendar_terms(last + ahead, last, years) @ weights, 0.0)
         dates = pa.array((last + ahead).astype(np.int32)).cast(pa.date32())
         zone = pa.array([series.column("BoroName")[0].as_py()] * horizon, pa.string())
         return pa.table({"BoroName": zone, "forecast_date": dates, "horizon": pa.array(ahead.astype(np.int32)), "forecast": pa.array(counts)})
 
-    daily = rolling_counts(final, 7).select("BoroName", F.unix_date("crash_date").alias("day"), "collisions")
+    series = daily.select("BoroName", F.unix_date("crash_date").alias("day"), "collisions")
+    return series.groupBy("BoroName").applyInArrow(fit, FORECAST_SCHEMA)
+
+
+@over_final
+def daily_count_forecast(final: DataFrame, horizon: int = 28) -> DataFrame:
+    """Seasonal forecast per zone for each of the next ``horizon`` days after
+    the last crash date, with a Poisson 95% band."""
     fc = F.col("forecast")
-    return daily.groupBy("BoroName").applyInArrow(fit, FORECAST_SCHEMA).select(
+    return forecast_days(rolling_counts(final), horizon).select(
         "BoroName",
         "forecast_date",
         "horizon",
@@ -195,6 +238,32 @@ def daily_count_forecast(final: DataFrame, horizon: int = 28) -> DataFrame:
     )
 
 
+@over_final
+def forecast_backtest(final: DataFrame, horizon: int = 28) -> DataFrame:
+    """Error of the daily forecast on the last ``horizon`` days of history, when
+    nothing but the days before them is known.
+
+    ``naive_mae`` is the error of forecasting the zone's mean of those earlier
+    days. No rows if there are no earlier days.
+    """
+    daily = staged(rolling_counts(final).select("BoroName", "crash_date", "collisions"), "daily-counts")
+    cut = F.date_sub(daily.agg(F.max("crash_date")).scalar(), horizon)
+    before = daily.where(F.col("crash_date") <= cut)
+    usual = before.groupBy("BoroName").agg(F.avg("collisions").alias("usual"))
+    ahead = forecast_days(before, horizon).select("BoroName", F.col("forecast_date").alias("crash_date"), "forecast")
+    error = F.col("forecast") - F.col("collisions")
+    zone = Window.partitionBy("BoroName")
+    return daily.join(ahead, ["BoroName", "crash_date"]).join(usual, "BoroName").select(
+        "BoroName",
+        "crash_date",
+        "collisions",
+        "forecast",
+        error.alias("error"),
+        F.avg(F.abs(error)).over(zone).alias("zone_mae"),
+        F.avg(F.abs(F.col("usual") - F.col("collisions"))).over(zone).alias("naive_mae"),
+    )
+
+
 @over_final
 def kmeans_hotspots(final: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """k-means centres of collision locations, with collisions and injuries

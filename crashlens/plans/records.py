@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import crash_moment, parse_date
+from crashlens.functions.geo import EARTH_METRES
 from crashlens.functions.text import fold_street
 from crashlens.operators.clean import PLACE_COLUMNS, REQUIRED_COLUMNS, ZERO_LOCATION
 from crashlens.operators.prepare import prepare_collisions
-from crashlens.operators.spatial import zone_join
+from crashlens.operators.spatial import nearest_zone, zone_join
 from crashlens.plans.quality import latest_versions
 from crashlens.sources import staged
 from crashlens.sources.crash_reports import load_crash_reports
 from crashlens.sources.zones import load_zone_boundaries
 
-EARTH_METRES = 6371008.8
-
 #: Side of the cubes, in metres, and length of the spans, in minutes, in which
 #: collisions look for earlier ones; both are a few times the usual reach.
 CUBE_METRES, SPAN_MINUTES = 3000, 360
@@ -167,3 +166,50 @@ def dropped_collisions(spark: SparkSession, tables_dir: str, start_year: int = 2
     outside = open_.where("zone_id is null").withColumn("reason", F.lit("no_zone"))
     columns = ["collision_id", "ingested_at", "crash_year", "reason"]
     return staged(judged.where("reason is not null").select(*columns).unionByName(outside.select(*columns)), "dropped-collisions")
+
+
+def nearest_zone_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest zone of every located collision that lies in none."""
+    zones = load_zone_boundaries(spark, tables_dir)
+    located = latest_versions(load_crash_reports(spark, tables_dir)).where(_located()).select("collision_id", "latitude", "longitude")
+    outside = zone_join(located, zones, how="left").where("zone_id is null").drop("zone_id", "zone_name")
+    return nearest_zone(staged(outside, "outside-zones"), zones)
+
+
+def figure_revisions(landed: DataFrame) -> DataFrame:
+    """How the collisions, injured and killed of each crash month changed from
+    one landing month to the next.
+
+    A collision counts in the latest version landed by the end of a month. One
+    shuffle by collision finds the versions that closed a month; each adds its
+    figures to its crash month and takes those of the version before it away.
+    What is summed from there on has one row per crash month and landing month.
+    """
+    in_order = Window.partitionBy("collision_id").orderBy("ingested_at")
+    figures = ("collisions", "injured", "killed")
+    versions = landed.select(
+        "collision_id",
+        "ingested_at",
+        F.trunc("ingested_at", "month").alias("landing_month"),
+        F.struct(
+            F.trunc(parse_date("crash_date"), "month").alias("crash_month"),
+            F.lit(1).cast("bigint").alias("collisions"),
+            F.coalesce("number_of_persons_injured", F.lit(0)).cast("bigint").alias("injured"),
+            F.coalesce("number_of_persons_killed", F.lit(0)).cast("bigint").alias("killed"),
+        ).alias("now"),
+    )
+    closing = versions.withColumn("next", F.lead("landing_month").over(in_order)).where(~F.col("next").eqNullSafe(F.col("landing_month")))
+    both = closing.withColumn("before", F.lag("now").over(in_order))
+    part = lambda side, sign: F.struct(F.col(f"{side}.crash_month").alias("crash_month"), *[(F.col(f"{side}.{c}") * sign).alias(c) for c in figures])
+    deltas = both.select("landing_month", F.inline(F.array(part("now", 1), part("before", -1)))).where("crash_month is not null")
+    changes = deltas.groupBy("crash_month", "landing_month").agg(*[F.sum(c).alias(c) for c in figures])
+    changes = changes.where(" or ".join(f"{c} != 0" for c in figures))
+    month = Window.partitionBy("crash_month").orderBy("landing_month")
+    known = changes.select("crash_month", "landing_month", F.row_number().over(month).cast("int").alias("revision"), *[F.sum(c).over(month).alias(c) for c in figures])
+    final = F.max_by("collisions", "revision").over(Window.partitionBy("crash_month"))
+    return known.withColumn("completeness", F.try_divide(F.col("collisions"), final))
+
+
+def monthly_figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revisions of each month's figures as late records and corrections landed."""
+    return figure_revisions(load_crash_reports(spark, tables_dir))

@@ -9,13 +9,12 @@ before and after its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import MONTH_NAMES
 from crashlens.functions.text import fold_street, fold_vehicle
-from crashlens.plans.common import over_final
-from crashlens.plans.etl import final_collisions
+from crashlens.plans.common import over_final, over_final_and
 from crashlens.sources.crash_reports import FACTOR_COLUMNS, VEHICLE_COLUMNS
 from crashlens.sources.zones import read_zone_boundaries
 
@@ -299,19 +298,12 @@ def factor_severity_lift(final: DataFrame, min_collisions: int = 30) -> DataFram
     )
 
 
-def zone_collision_density(
-    spark: SparkSession,
-    tables_dir: str,
-    start_year: int = 2023,
-    num_years: int = 0,
-    region: str = "US-NY",
-    end_year: int | None = None,
-) -> DataFrame:
+@over_final_and(lambda spark, tables_dir, _params: read_zone_boundaries(spark, tables_dir))
+def zone_collision_density(final: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Collisions and injuries per square mile of every zone of the layer,
     zones without collisions included (area in US survey square feet)."""
-    final = final_collisions(spark, tables_dir, start_year, num_years, region, end_year)
     per = final.groupBy("BoroName").agg(_count(), _sum_long("total_injured", "injured"))
-    zones = read_zone_boundaries(spark, tables_dir).select("zone_id", "zone_name", "shape_area_sqft")
+    zones = boundaries.select("zone_id", "zone_name", "shape_area_sqft")
     joined = zones.join(per, zones["zone_name"] == per["BoroName"], "left")
     area = F.col("shape_area_sqft") / F.lit(SQ_FT_PER_SQ_MI)
     collisions = F.coalesce(F.col("collisions"), F.lit(0)).cast("bigint")

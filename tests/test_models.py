@@ -102,3 +102,46 @@ def test_forecast_follows_a_planted_yearly_season(spark):
     out = models.daily_count_forecast.report(made, horizon=90).collect()
     assert len(out) == 90
     assert max(abs(f.forecast - rate(f.forecast_date)) for f in out) < 1.5
+
+
+def test_severity_metrics_of_known_predictions(spark):
+    F_, I, N = "Fatal", "Injury", "No Casualty"
+    held = [(N, N)] * 5 + [(I, N)] * 2 + [(I, I)] + [(N, I)] + [(F_, N)]
+    rows = [(*r, True) for r in held] + [(I, I, False)] * 3 + [(N, I, False)] * 3
+    scored = spark.createDataFrame(rows, "severity string, predicted_severity string, holdout boolean")
+    got = {r.severity: tuple(r)[1:] for r in models.severity_metrics(scored).collect()}
+    # Injury and No Casualty were learned from equally often; the first by code point is the usual guess.
+    assert got == {
+        F_: (1, 0, 0, None, 0.0, 0.6, 0.3),
+        I: (3, 2, 1, 0.5, 1 / 3, 0.6, 0.3),
+        N: (6, 8, 5, 5 / 8, 5 / 6, 0.6, 0.3),
+    }
+    assert models.severity_metrics(scored.where("holdout")).isEmpty()
+    assert models.severity_metrics(scored.where("not holdout")).isEmpty()
+
+
+def test_severity_metrics_of_the_model(final):
+    rows = models.severity_classifier_metrics.report(final).collect()
+    n = final.where("collision_id % 5 = 0").count()
+    assert sum(r.held_out for r in rows) == sum(r.predicted for r in rows) == n
+    assert rows[0].accuracy >= rows[0].baseline - 0.02 - 2 / math.sqrt(n)
+    few = final.limit(40).withColumn("severity", F.when(F.col("collision_id") % 5 == 0, "Fatal").otherwise("Injury"))
+    assert {r.predicted for r in models.severity_classifier_metrics.report(few).collect() if r.severity == "Fatal"} <= {0}
+
+
+def test_backtest_knows_nothing_of_the_days_it_is_judged_on(spark, final):
+    tested = models.forecast_backtest.report(final).collect()
+    last = final.agg(F.max("crash_date")).first()[0]
+    start = last - dt.timedelta(days=27)
+    assert {r.crash_date for r in tested} == {start + dt.timedelta(days=k) for k in range(28)}
+    # The last days are emptied but for one collision per zone, which keeps the end of the history.
+    emptied = final.where(F.col("crash_date") < F.lit(start)).unionByName(final.dropDuplicates(["BoroName"]).withColumn("crash_date", F.lit(last)))
+    again = {(r.BoroName, r.crash_date): r.forecast for r in models.forecast_backtest.report(emptied).collect()}
+    assert {(r.BoroName, r.crash_date): r.forecast for r in tested} == pytest.approx(again)
+    zones = {r.BoroName: (r.zone_mae, r.naive_mae) for r in tested}
+    mean = lambda k: sum(z[k] for z in zones.values()) / len(zones)
+    assert mean(0) <= 1.25 * mean(1) + 0.1
+    for name, (mae, _) in zones.items():
+        errors = [abs(r.forecast - r.collisions) for r in tested if r.BoroName == name]
+        assert mae == pytest.approx(sum(errors) / 28)
+    assert models.forecast_backtest.report(final.where(F.col("crash_date") >= F.lit(start))).isEmpty()

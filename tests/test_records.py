@@ -8,6 +8,7 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
+from crashlens.functions.dates import parse_date
 from crashlens.functions.text import fold_street
 from crashlens.plans import records
 from crashlens.plans.etl import final_collisions
@@ -87,3 +88,42 @@ def test_every_record_is_kept_or_dropped(spark, odd):
     landed, dropped, final = version(load_crash_reports(spark, odd)), version(records.dropped_collisions(spark, odd)), version(final_collisions(spark, odd))
     assert set(landed) == set(dropped) | set(final) and not set(dropped) & set(final)
     assert all(landed[v] == n for v, n in dropped.items())
+
+
+def test_figure_revisions_equal_a_month_by_month_count(spark, odd):
+    landed = load_crash_reports(spark, odd)
+    months = lambda c: F.date_format(c, "yyyy-MM")
+    columns = ["collision_id", "ingested_at", months(parse_date("crash_date")), "number_of_persons_injured", "number_of_persons_killed"]
+    rows = sorted({tuple(r) for r in landed.select(*columns).collect()}, key=lambda r: r[1])
+    want, known, shown = {}, {}, {}
+    for month in sorted({r[1].strftime("%Y-%m") for r in rows}):
+        known |= {r[0]: r for r in rows if r[1].strftime("%Y-%m") == month}
+        figures = {}
+        for _, _, crash, injured, killed in known.values():
+            if crash:
+                n, i, k = figures.get(crash, (0, 0, 0))
+                figures[crash] = (n + 1, i + (injured or 0), k + (killed or 0))
+        for crash in figures.keys() | shown.keys():
+            if figures.get(crash, (0, 0, 0)) != shown.get(crash, (0, 0, 0)):
+                want.setdefault(crash, []).append((month, *figures.get(crash, (0, 0, 0))))
+        shown = figures
+    found = records.monthly_figure_revisions(spark, odd).orderBy("crash_month", "revision").collect()
+    got = {}
+    for r in found:
+        got.setdefault(r.crash_month.strftime("%Y-%m"), []).append((r.landing_month.strftime("%Y-%m"), r.collisions, r.injured, r.killed))
+        last = want[r.crash_month.strftime("%Y-%m")][-1][1]
+        assert r.completeness == (r.collisions / last if last else None)
+    assert got == want and any(len(v) > 2 for v in want.values())
+
+
+def test_a_correction_moves_a_collision_between_months(spark):
+    at = lambda month, day: datetime(2024, month, day)
+    rows = [
+        (1, at(2, 1), "01/05/2024", 1, 0), (1, at(2, 9), "01/05/2024", 2, None), (1, at(4, 1), "02/05/2024", 2, 1),
+        (2, at(3, 1), "00/00/0000", 5, 5), (3, at(3, 2), "02/07/2024", 0, 0), (3, at(5, 2), "02/07/2024", 0, 0),
+    ]
+    schema = "collision_id long, ingested_at timestamp_ntz, crash_date string, number_of_persons_injured long, number_of_persons_killed long"
+    found = records.figure_revisions(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.crash_month.month, r.landing_month.month, r.revision, r.collisions, r.injured, r.killed, r.completeness) for r in found) == [
+        (1, 2, 1, 1, 2, 0, None), (1, 4, 2, 0, 0, 0, None), (2, 3, 1, 1, 0, 0, 0.5), (2, 4, 2, 2, 2, 1, 1.0),
+    ]

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.geo import ZONE_LAYER_PROJECTION as LCC
-from crashlens.operators.spatial import zone_join
+from crashlens.operators.spatial import nearest_zone, zone_edges, zone_join
+from crashlens.plans.stages import zone_band_join_stats
 from crashlens.sources.zones import load_zone_boundaries
 
 # Invented zones on a 1/128-degree grid: Alder and Birch share an edge, Birch
@@ -130,3 +132,45 @@ def test_real_layer_matches_brute_force(spark, sf001):
         assert got[i] == expected, (i, x, y)
         checked += 1
     assert checked > 2900
+
+
+def metres_to_edge(lon, lat, e):
+    east = lambda x: 6371008.8 * math.cos(math.radians(lat)) * math.radians(x - lon)
+    north = lambda y: 6371008.8 * math.radians(y - lat)
+    (ax, ay), (bx, by) = (east(e["x1"]), north(e["y1"])), (east(e["x2"]), north(e["y2"]))
+    dx, dy = bx - ax, by - ay
+    t = min(1, max(0, -(ax * dx + ay * dy) / (dx * dx + dy * dy)))
+    return math.hypot(ax + t * dx, ay + t * dy)
+
+
+@pytest.mark.parametrize("layer", ["grid", "landed"])
+def test_nearest_zone_equals_brute_force(spark, odd, layer):
+    draw = random.Random(11)
+    zones = grid_zones(spark) if layer == "grid" else load_zone_boundaries(spark, odd)
+    places = [(draw.uniform(40.3, 41.1), draw.uniform(-74.5, -73.5)) for _ in range(150)]
+    # Far from every zone, on other sides of the earth, and at one place twice.
+    places += [(-33.0, 151.0), (89.9, 10.0), (0.0, -74.0), (40.0, 179.99), places[0]]
+    points = [(i, *p) for i, p in enumerate(places)]
+    edges = [(r.zone_id, r.zone_name, r.e) for r in zone_edges(zones).collect()]
+    got = {r.collision_id: (r.zone_id, r.zone_name, r.metres) for r in nearest_zone(spark.createDataFrame(points, "collision_id long, latitude double, longitude double"), zones).collect()}
+    assert set(got) == {p[0] for p in points}
+    for i, lat, lon in points:
+        apart = {}
+        for zone, name, e in edges:
+            apart[zone, name] = min(apart.get((zone, name), math.inf), metres_to_edge(lon, lat, e))
+        least = min(apart.values())
+        zone = min(z for z, d in apart.items() if d < least + 0.001)
+        assert got[i] == (*zone, pytest.approx(apart[zone], rel=1e-9, abs=1e-6))
+
+
+def test_band_index_keeps_every_edge(spark, odd):
+    edges = {}
+    for r in zone_edges(load_zone_boundaries(spark, odd)).collect():
+        edges.setdefault(r.zone_id, []).append(sorted((r.e["y1"], r.e["y2"])))
+    stats = zone_band_join_stats(spark, odd, band_height=0.01).collect()
+    for r in stats:
+        touching = [lo for lo, hi in edges[r.zone_id] if math.floor(lo / 0.01) <= r.band <= math.floor(hi / 0.01)]
+        assert r.edges == len(touching) > 0
+        assert r.first_edges == sum(math.floor(lo / 0.01) == r.band for lo in touching)
+    for zone, own in edges.items():
+        assert sum(r.first_edges for r in stats if r.zone_id == zone) == len(own)
