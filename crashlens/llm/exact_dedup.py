@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import text_bytes
 from crashlens.llm.columns import keyed
-from crashlens.llm.filters import likely_among
+from crashlens.llm.filters import likely_among, without
 from crashlens.sources import table_path
 
 #: Fingerprints that one owner decodes at a time, at most about.
@@ -157,12 +157,15 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     suspects = suspects.distinct().checkpoint()
 
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    again = suspects.withColumnRenamed("id", "suspect")
+    # A digest that may be null would have Spark digest every text to leave nulls out early.
+    digest = F.coalesce(F.sha2(F.col("normal").cast("binary"), 256), F.lit(""))
     groups = (
-        likely_among(texts, suspects, "id").alias("texts").join(suspects.alias("suspects"), F.col("texts.id").eqNullSafe(F.col("suspects.id")), "left_semi")
+        likely_among(texts, suspects, "id").join(again, F.col("id").eqNullSafe(F.col("suspect")))
         .groupBy(lowered.alias("normal"))
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
-        .select(F.sha2(F.col("normal").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size")
+        .select(digest.alias("text_sha256"), "keep_id", "group_size")
     )
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("id")).otherwise(F.col("keep_id"))
@@ -187,5 +190,5 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     should be a table read from files.
     """
     rows, key = keyed(docs)
-    kept = exact_duplicates(rows, id_column=key).where("kept").select(F.col(key).alias("kept_key"))
-    return rows.join(kept, rows[key] == kept["kept_key"], "left_semi").drop(key)
+    copies = exact_duplicates(rows, id_column=key).where("not kept").select(key).checkpoint()
+    return without(rows, copies, key).drop(key)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import SliceHashes, pieces, text_bytes, word_hashes, words
 from crashlens.llm.columns import keyed
-from crashlens.llm.filters import likely_among
+from crashlens.llm.filters import likely_among, without
 from crashlens.operators.components import connected_components
 from crashlens.sources import table_path
 
@@ -348,5 +348,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     without words stay. ``docs`` should be a table read from files.
     """
     rows, key = keyed(docs)
-    kept = near_duplicates(rows, id_column=key).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key"))
-    return rows.join(kept, rows[key] == kept["kept_key"], "left_semi").drop(key)
+    copies = near_duplicates(rows, id_column=key).where(F.col(key) != F.col("component_id")).select(key).checkpoint()
+    return without(rows, copies, key).drop(key)
