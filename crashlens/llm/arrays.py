@@ -103,17 +103,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of whole rows with about ``limit`` bytes of text each."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+def runs(batch: pa.RecordBatch, lengths: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole rows whose ``lengths`` add up to about ``limit``."""
     if not len(lengths):
         return
-    part = (np.cumsum(lengths.astype(np.int64)) - lengths) // limit
+    lengths = lengths.astype(np.int64)
+    part = (np.cumsum(lengths) - lengths) // limit
     cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(lengths)]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         yield batch.slice(a, b - a)
 
 
+def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole rows with about ``limit`` bytes of text each."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0)
+    yield from runs(batch, lengths.to_numpy(zero_copy_only=False), limit)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words (runs without white space, never across rows): first byte, end,
     and each row's offsets in the list of words."""

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.arrays import SliceHashes, pieces, text_bytes, word_hashes, words
+from crashlens.llm.arrays import SliceHashes, pieces, runs, text_bytes, word_hashes, words
 from crashlens.llm.columns import keyed
 from crashlens.llm.filters import likely_among, without
 from crashlens.operators.components import connected_components
@@ -121,34 +121,21 @@ def _signatures(n: int, percent: int, shared):
     return run
 
 
-def pack(ngrams: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash, still in order: two sets of a thousand
-    n-grams seem to share one more than they do once in a million pairs."""
-    return (ngrams >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the shuffles ahead: less than half of what their sets take."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("text"))
+        packed = [pa.compress(data[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(np.diff(offsets)), pa.array(packed, pa.binary())], ["doc", "length", "packed"])
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
-    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
-    return wide.view("<u8")[:, 0]
-
-
-def _sent_sets(n: int):
-    """Each text's set, once for every group it belongs to or looks at."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, sets in _sets(batch, n):
-                groups = part.column("groups")
-                row = np.repeat(np.arange(len(part)), np.diff(groups.offsets.to_numpy()))
-                packed = pa.array([pack(s) for s in sets], pa.binary())
-                flat = groups.flatten()
-                for at in range(0, len(row), 2000):
-                    some = pa.array(row[at : at + 2000])
-                    fields = [flat.field(i).slice(at, 2000) for i in range(3)]
-                    yield pa.RecordBatch.from_arrays([*fields, part.column("doc").take(some), packed.take(some)], ["lead", "part", "looks", "doc", "ngrams"])
-
-    return run
+def _unpacked_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple]:
+    """Group, part, whether it only looks, document and set of each row."""
+    for some in runs(batch, batch.column("length").to_numpy()):
+        lengths = some.column("length").to_numpy()
+        texts = [pa.decompress(x.as_buffer(), int(size), "zstd", asbytes=True) for x, size in zip(some.column("packed"), lengths, strict=True)]
+        sets = ngram_sets(np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum(lengths)], n)
+        yield from zip(*(some.column(c).to_pylist() for c in ("lead", "part", "looks", "doc")), sets, strict=True)
 
 
 class _Group:
@@ -197,18 +184,17 @@ class _Group:
                 yield from self.join(doc, ngrams, percent)
 
 
-def _links(percent: int):
+def _links(n: int, percent: int):
     """Rows come group by group, each group's members before its guests."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, group, kind = None, _Group(), None
         for batch in batches:
             found, kind = [], batch.column("doc").type
-            for lead, part, looks, doc, ngrams in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for lead, part, looks, doc, ngrams in _unpacked_sets(batch, n):
                 if name != (lead, part):
                     found += group.join_members(percent)
                     name, group = (lead, part), _Group()
-                ngrams = unpack(ngrams)
                 if looks:
                     found += group.join_members(percent)
                     found += group.join(doc, ngrams, percent)
@@ -226,10 +212,9 @@ def _links(percent: int):
 def _compare(texts: DataFrame, sent: DataFrame, n: int, percent: int) -> DataFrame:
     """``sent(lead, part, looks, doc)``, members and guests of groups -> links ``(src, dst)``."""
     doc = texts.schema["doc"].dataType.simpleString()
-    groups = sent.groupBy("doc").agg(F.collect_list(F.struct("lead", "part", "looks")).alias("groups"))
-    met = likely_among(texts, sent, "doc").join(groups, "doc").mapInArrow(_sent_sets(n), f"lead long, part int, looks int, doc {doc}, ngrams binary")
-    met = met.repartition("lead", "part").sortWithinPartitions("lead", "part", "looks")
-    return met.mapInArrow(_links(percent), f"src {doc}, dst {doc}")
+    packed = likely_among(texts, sent, "doc").mapInArrow(_pack_texts, f"doc {doc}, length long, packed binary")
+    met = packed.join(sent, "doc").repartition("lead", "part").sortWithinPartitions("lead", "part", "looks")
+    return met.mapInArrow(_links(n, percent), f"src {doc}, dst {doc}")
 
 
 def _can_match(size: Column, place: Column, its_size: Column, its_place: Column, percent: int) -> Column:
