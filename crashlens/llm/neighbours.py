@@ -13,7 +13,7 @@ Equal vectors are one vertex, however many rows share them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -43,6 +43,9 @@ BEAM = 40
 #: Steps that each query takes at least, and the vertices found that it keeps.
 LEAST_STEPS, KEPT = 5, 200
 
+#: Of those, the nearest that are scored again in double precision.
+ANSWERS = 3 * NEIGHBOURS
+
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as packed doubles; null, zero and non-finite ones are left out."""
@@ -102,41 +105,59 @@ def _met_in_blocks(keep: int):
     return run
 
 
-def _by_group(key: str, use: Callable[[np.ndarray, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray] | None]):
-    """Go through rows sorted by ``key``, one bounded group at a time."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            keys = rows.column(key).to_numpy()
-            cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            found = [x for a, b in zip(cuts[:-1], cuts[1:], strict=True) if (x := use(keys[a], rows.slice(a, b - a))) is not None]
-            rest = rows.slice(cuts[-1])
-            if found:
-                yield _links_of(found)
-        if rest is not None and (last := use(rest.column(key)[0].as_py(), rest)) is not None:
-            yield _links_of([last])
-
-    return run
-
-
-def _introduce(_: int, rows: pa.Table):
+def _groups(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """Rows sorted by ``key`` as one table for each key; groups are bounded."""
+    rest: pa.Table | None = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
+        keys = rows.column(key).to_numpy()
+        cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        rest = rows.slice(cuts[-1])
+        yield [rows.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    if rest is not None:
+        yield [rest]
+
+
+def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of one vertex's neighbours that are nearer than the farthest link of either."""
-    ids, low = rows.column("other").to_numpy(), rows.column("low").to_numpy()
-    vectors = _matrix(rows.column("vector").to_pylist())
-    scores = vectors @ vectors.T
-    a, b = np.nonzero((scores > low[:, None]) & (ids[:, None] != ids))
-    return (ids[a], ids[b], scores[a, b]) if len(a) else None
-
-
-def _answer(query: int, rows: pa.Table):
-    """Scores of the vertices that a query's best ones handed in."""
-    ids, own = rows.column("other").to_numpy(), rows.column("own").to_numpy()
-    vectors = _matrix(rows.column("vector").to_pylist())
-    scores = vectors @ vectors[np.argmax(own)]
-    return np.full(len(ids), query), ids, scores
+    for groups in _groups("node", batches):
+        found = []
+        for rows in groups:
+            ids, low = rows.column("other").to_numpy(), rows.column("low").to_numpy()
+            vectors = _matrix(rows.column("vector").to_pylist())
+            scores = vectors @ vectors.T
+            a, b = np.nonzero((scores > low[:, None]) & (ids[:, None] != ids))
+            found.append((ids[a], ids[b], scores[a, b]))
+        if found:
+            yield _links_of(found)
+
+
+def _look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One step of each query: its row comes first, then the vertices handed in."""
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float32()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.bool_()]
+    for groups in _groups("node", batches):
+        out = []
+        for rows in groups:
+            vectors = rows.column("vector").to_pylist()
+            known, scores, seen = (rows.column(c)[0].values.to_numpy(zero_copy_only=False) for c in ("found", "scores", "seen"))
+            handed = rows.column("other").slice(1).to_numpy()
+            new = ~np.isin(handed, known)
+            if new.any():
+                ids = np.concatenate([known, handed[new]])
+                scores = np.concatenate([scores, (_matrix(vectors[1:]) @ _matrix(vectors[:1])[0])[new]])
+                best = np.lexsort((ids, -scores))[:KEPT]
+                ids, scores, seen = ids[best], scores[best], np.concatenate([seen, np.zeros(new.sum(), bool)])[best]
+            else:
+                ids, seen = known, seen.copy()
+            ahead = np.flatnonzero(~seen)[:BEAM]
+            seen[ahead] = True
+            settled = np.array_equal(ids[:NEIGHBOURS], known[:NEIGHBOURS])
+            out.append((rows.column("node")[0].as_py(), vectors[0], ids, scores, seen, ids[ahead], settled))
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)], STATE_COLUMNS)
 
 
 def _best(links: DataFrame, keep: int) -> DataFrame:
@@ -148,6 +169,11 @@ def _best(links: DataFrame, keep: int) -> DataFrame:
 
 LINK = "node long, other long, score float"
 
+#: A query under way: the best vertices found, nearest first, which of them it
+#: has looked at, those it looks at next, and whether its last step changed nothing.
+STATE = "node long, vector binary, found array<long>, scores array<float>, seen array<boolean>, beam array<long>, settled boolean"
+STATE_COLUMNS = [column.split()[0] for column in STATE.split(", ")]
+
 
 def neighbour_graph(vertices: DataFrame, dims: int) -> DataFrame:
     """``vertices(node, vector)`` with packed 32-bit floats -> ``(node, other, score, rank)``."""
@@ -161,7 +187,7 @@ def neighbour_graph(vertices: DataFrame, dims: int) -> DataFrame:
         low = graph.groupBy("node").agg(F.when(F.count("*") >= LINKS, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("low"))
         known = vertices.join(low, "node").select(F.col("node").alias("other"), "vector", "low")
         met = _both_ways(graph).join(known, "other").repartition("node").sortWithinPartitions("node")
-        better = met.select("node", "other", "vector", "low").mapInArrow(_by_group("node", _introduce), LINK)
+        better = met.select("node", "other", "vector", "low").mapInArrow(_introduce, LINK)
         new = _best(graph.select("node", "other", "score").unionByName(better), LINKS).checkpoint()
         changed = new.join(graph, ["node", "other"], "left_anti").count()
         graph = new
@@ -179,31 +205,28 @@ def _both_ways(graph: DataFrame) -> DataFrame:
 def search(graph: DataFrame, vertices: DataFrame, queries: DataFrame) -> DataFrame:
     """``queries(node)``, vertices of the graph -> ``(node, other, score)``, greedily.
 
-    From ``LEAST_STEPS`` on, a query ends with the first step that leaves its
-    ``NEIGHBOURS`` best unchanged; the others go on without it.
+    A query is one row, whatever it has found. From ``LEAST_STEPS`` on, it ends
+    with the first step that leaves its ``NEIGHBOURS`` best unchanged; the
+    others go on without it.
     """
     paths = _both_ways(graph).select(F.col("node").alias("via"), F.col("other").alias("next")).checkpoint()
-    found = graph.join(queries, "node", "left_semi").select("node", "other", "score")
-    passed = found.select("node", F.col("other").alias("via")).limit(0)
-    ended = found.limit(0)
-    for step in count(1):
-        ahead = found.join(passed.withColumnRenamed("via", "other"), ["node", "other"], "left_anti")
-        beam = _best(ahead, BEAM).select("node", F.col("other").alias("via")).checkpoint()
-        passed = passed.unionByName(beam)
-        handed = beam.join(paths, "via").select("node", F.col("next").alias("other"))
-        asked = handed.distinct().where("node <> other").join(found, ["node", "other"], "left_anti").withColumn("own", F.lit(0))
-        asked = asked.unionByName(queries.select("node", F.col("node").alias("other"), F.lit(1).alias("own")))
-        sent = asked.join(vertices.select(F.col("node").alias("other"), "vector"), "other").repartition("node").sortWithinPartitions("node")
-        scored = sent.select("node", "other", "own", "vector").mapInArrow(_by_group("node", _answer), LINK).where("node <> other")
-        merged = _best(found.unionByName(scored), KEPT).checkpoint()
+    candidates = vertices.select(F.col("node").alias("other"), "vector")
+    none = {"found": "array<long>", "scores": "array<float>", "seen": "array<boolean>"}
+    state = vertices.join(queries, "node").select("node", "vector", *(F.array().cast(kind).alias(name) for name, kind in none.items()), F.array("node").alias("beam"))
+    ended = None
+    for step in count():
+        handed = state.select("node", F.explode("beam").alias("via")).join(paths, "via").select("node", F.col("next").alias("other"))
+        sent = handed.where("node <> other").repartition("other").distinct().join(candidates, "other")
+        rows = state.drop("beam", "settled").unionByName(sent, allowMissingColumns=True).repartition("node")
+        state = rows.sortWithinPartitions("node", F.col("other").asc_nulls_first()).mapInArrow(_look, STATE).checkpoint()
         if step >= LEAST_STEPS:
-            nearer = merged.where(F.col("rank") <= NEIGHBOURS).join(found, ["node", "other"], "left_anti")
-            queries = nearer.select("node").distinct().checkpoint()
-            ended = ended.unionByName(merged.join(queries, "node", "left_anti").select("node", "other", "score"))
-            if queries.isEmpty():
-                return ended
-            merged = merged.join(queries, "node", "left_semi")
-        found = merged.select("node", "other", "score")
+            done = state.where("settled")
+            ended = done if ended is None else ended.unionByName(done)
+            state = state.where("not settled")
+            if state.isEmpty():
+                break
+    pairs = F.explode(F.slice(F.arrays_zip("found", "scores"), 1, ANSWERS))
+    return ended.select("node", pairs.alias("pair")).select("node", F.col("pair.found").alias("other"), F.col("pair.scores").alias("score"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
