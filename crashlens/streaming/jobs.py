@@ -13,6 +13,9 @@
 The holiday calendar and the zone band index are static, broadcast inputs.
 Upserts go through ``merge_by_key``, which is idempotent, so a micro-batch
 re-run after a failure changes nothing.
+
+A micro-batch takes ``files_per_trigger`` landed files. Each has a fixed cost, so
+where landings come in many files, give the number of one landing.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ from crashlens.sources.zones import load_zone_boundaries
 from crashlens.streaming import landed_stream
 
 
-def enriched_stream(spark: SparkSession, landing_dir: str, tables_dir: str, params: JobParams) -> DataFrame:
+def enriched_stream(spark: SparkSession, landing_dir: str, tables_dir: str, params: JobParams, files_per_trigger: int = 1) -> DataFrame:
     """Landed records as a stream, prepared, holiday-joined, cleaned and located."""
-    stream = landed_stream(spark, landing_dir)
+    stream = landed_stream(spark, landing_dir, files_per_trigger)
     prepared = prepare_collisions(stream, params.start_year, params.num_years, params.end_year)
     joined = join_holidays(prepared, calendar_for(spark, tables_dir, params))
     zones = load_zone_boundaries(spark, tables_dir)
@@ -56,9 +59,10 @@ def enrich(
     checkpoint_dir: str,
     params: JobParams = JobParams(),
     available_now: bool = True,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Append enriched rows to ``sink_dir`` (Parquet, partitioned by crash_year)."""
-    rows = enriched_stream(spark, landing_dir, tables_dir, params)
+    rows = enriched_stream(spark, landing_dir, tables_dir, params, files_per_trigger)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
