@@ -3,6 +3,8 @@ collisions that followed others, and positions for those that lack one."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,39 +73,42 @@ def followed_collisions(collisions: DataFrame, minutes: int = 120, metres: float
     the date line need care, and time into spans. An earlier collision is sent to
     every cube and span that its reach touches, a later one only to its own, so
     each pair meets once. Collisions at one place and minute travel as one row.
+
+    Pairs grow faster than collisions, so each costs little: distances are
+    compared along the chord, and the spots are numbered in the order in which
+    they are preferred, so that the primary of a collision is a greatest number.
     """
-    minute = F.unix_seconds(F.col("crash_at").cast("timestamp")) / 60
+    minute = F.floor(F.unix_seconds(F.col("crash_at").cast("timestamp")) / 60)
     lat, lon = F.radians("latitude"), F.radians("longitude")
+    place = ["crash_at", "latitude", "longitude"]
+    preferred = Window.partitionBy("minute").orderBy("least_id", *place)
     spots = (
-        collisions.groupBy("crash_at", "latitude", "longitude")
+        collisions.groupBy(*place)
         .agg(F.count("*").alias("n"), F.min("collision_id").alias("least_id"))
-        .select(
-            "*",
-            F.floor(minute).alias("minute"),
-            (EARTH_METRES * F.cos(lat) * F.cos(lon)).alias("x"),
-            (EARTH_METRES * F.cos(lat) * F.sin(lon)).alias("y"),
-            (EARTH_METRES * F.sin(lat)).alias("z"),
-        )
+        .withColumn("minute", minute)
+        .withColumn("spot", F.shiftleft(F.col("minute") + 1, 31) - F.row_number().over(preferred))
+        .withColumns({"x": EARTH_METRES * F.cos(lat) * F.cos(lon), "y": EARTH_METRES * F.cos(lat) * F.sin(lon), "z": EARTH_METRES * F.sin(lat)})
     )
+    spots = staged(spots, "collision-spots")
     axes = ("x", "y", "z")
     cell = lambda value: F.floor(value / CUBE_METRES)
     later = spots.select(
         F.floor(F.col("minute") / SPAN_MINUTES).alias("span"), *[cell(F.col(a)).alias(f"c{a}") for a in axes],
-        F.col("minute").alias("b_minute"), F.col("latitude").alias("b_latitude"), F.col("longitude").alias("b_longitude"), "crash_at",
+        F.col("minute").alias("b_minute"), *[F.col(a).alias(f"b_{a}") for a in axes], *place,
     )
-    earlier = spots.select("n", "least_id", F.col("minute").alias("a_minute"), F.col("latitude").alias("a_latitude"), F.col("longitude").alias("a_longitude"), *axes)
+    earlier = spots.select("n", "spot", F.col("minute").alias("a_minute"), *[F.col(a).alias(f"a_{a}") for a in axes])
     earlier = earlier.withColumn("span", F.explode(F.sequence(F.floor((F.col("a_minute") + 1) / SPAN_MINUTES), F.floor((F.col("a_minute") + minutes) / SPAN_MINUTES))))
     for a in axes:
-        earlier = earlier.withColumn(f"c{a}", F.explode(F.sequence(cell(F.col(a) - metres - 1), cell(F.col(a) + metres + 1))))
+        earlier = earlier.withColumn(f"c{a}", F.explode(F.sequence(cell(F.col(f"a_{a}") - metres - 1), cell(F.col(f"a_{a}") + metres + 1))))
     after = F.col("b_minute") - F.col("a_minute")
-    pairs = later.join(earlier.drop(*axes), ["span", *(f"c{a}" for a in axes)]).where(after.between(1, minutes))
-    near = pairs.withColumn("metres", _metres_apart("a", "b")).where(F.col("metres") <= metres)
-    found = near.groupBy("crash_at", F.col("b_latitude").alias("latitude"), F.col("b_longitude").alias("longitude")).agg(
-        F.sum("n").alias("preceding"), F.min(F.struct(after.alias("after"), "least_id", "metres")).alias("primary")
-    )
-    return collisions.join(found, ["crash_at", "latitude", "longitude"]).select(
-        "collision_id", "crash_at", "preceding", F.col("primary.least_id").alias("primary_id"), F.col("primary.after").cast("int").alias("minutes_after"), "primary.metres"
-    )
+    gaps = [F.col(f"b_{a}") - F.col(f"a_{a}") for a in axes]
+    chord = 2 * EARTH_METRES * math.sin(min(metres / EARTH_METRES, math.pi) / 2)
+    near = later.join(earlier, ["span", *(f"c{a}" for a in axes)]).where(after.between(1, minutes) & (sum(gap * gap for gap in gaps) <= chord * chord))
+    found = near.groupBy(*place, "b_minute").agg(F.sum("n").alias("preceding"), F.max("spot").alias("spot"))
+    primary = spots.select("spot", F.col("least_id").alias("primary_id"), F.col("minute").alias("a_minute"), F.col("latitude").alias("a_latitude"), F.col("longitude").alias("a_longitude"))
+    followed = found.join(primary, "spot").withColumns({"minutes_after": after.cast("int"), "b_latitude": F.col("latitude"), "b_longitude": F.col("longitude")})
+    followed = followed.select(*place, "preceding", "primary_id", "minutes_after", _metres_apart("a", "b").alias("metres"))
+    return collisions.join(followed, place).select("collision_id", "crash_at", "preceding", "primary_id", "minutes_after", "metres")
 
 
 def _located() -> Column:
@@ -115,7 +120,8 @@ def secondary_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collisions within two hours and one kilometre after an earlier one."""
     prepared = prepare_collisions(latest_versions(load_crash_reports(spark, tables_dir)), start_year=1)
     placed = prepared.where(_located()).select("collision_id", crash_moment().alias("crash_at"), "latitude", "longitude")
-    return followed_collisions(placed.where("crash_at is not null"))
+    # filtered once written: a filter before that would parse every date and time again
+    return followed_collisions(staged(placed, "placed-collisions").where("crash_at is not null"))
 
 
 def recover_positions(collisions: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def test_followed_collisions_equal_brute_force(spark):
     assert len(want) > 100
 
 
+def test_secondary_collisions_work_out_the_latest_versions_once(spark, odd):
+    found = records.secondary_collisions(spark, odd)
+    assert not [f for f in found.inputFiles() if "crash_reports" in f]
+
+
 def test_history_gives_the_versions_of_any_time(spark, odd):
     landed = load_crash_reports(spark, odd).cache()
     history = records.collision_version_history(spark, odd).cache()
